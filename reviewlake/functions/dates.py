@@ -18,7 +18,7 @@ def strict_date(c) -> Column:
     ``try_to_date`` turns impossible days such as '2015-02-30' into NULL in every session setting.
     """
     text = _col(c)
-    return F.when(text.rlike(ISO_DATE_TEXT), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(ISO_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def month_label(c) -> Column:
