@@ -56,3 +56,12 @@ def write_capped_parquet(
         .option("maxRecordsPerFile", int(rows_per_file))
         .parquet(path)
     )
+
+
+def stream_path(tables_dir: str, name: str) -> str:
+    """A path pattern a file stream can follow for table ``name``.
+
+    A stream source needs a folder or a pattern; the trailing wildcard matches the table whether
+    it is stored as one Parquet file or as a folder of part files.
+    """
+    return f"{table_path(tables_dir, name)}*"
