@@ -4,11 +4,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters trimmed before a number is read: every code point up to and including the space
-# (the C0 controls), and the controls DEL to U+009F.
-NUMBER_TRIM_CLASS = r"[\x00-\x20\x7F-\x{9F}]"
+# (the C0 controls), the controls DEL to U+009F, and the other Unicode white space characters
+# (no-break space, ogham space mark, U+2000-U+200A, line and paragraph separators, narrow
+# no-break space, medium mathematical space, ideographic space).
+NUMBER_TRIM_CLASS = (
+    r"[\x00-\x20\x7F-\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+)
 
-# An optional sign, then digits with an optional fraction, or a fraction alone.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# After a '#' marker: trimmable characters, an optional sign, digits with an optional fraction
+# (or a fraction alone; the look-ahead demands at least one digit), trimmable characters.
+LENIENT_NUMBER = (
+    rf"^#{NUMBER_TRIM_CLASS}*(?<sign>[+-]?)(?=\.?[0-9])(?<digits>[0-9]*)(?:\.[0-9]*)?"
+    rf"{NUMBER_TRIM_CLASS}*\z"
+)
 
 
 def _col(c) -> Column:
@@ -18,15 +26,16 @@ def _col(c) -> Column:
 def lenient_int(c) -> Column:
     """Read text as a 32-bit integer the lenient way, never raising.
 
-    Control characters and spaces are trimmed from both ends. Text made of an optional sign,
+    Control characters and white space are trimmed from both ends. Text made of an optional sign,
     digits and an optional fraction gives its integer part truncated toward zero ('4.5' is 4,
     '-4.9' is -4, '.5' is 0). Anything else, and values outside the 32-bit range, give NULL.
+
+    One regular-expression replacement does all the work: a '#' is put in front of the text, and
+    a number-shaped text is rewritten to its sign, a '0' and its whole digits ('-4.9' becomes
+    '-04'), which ``try_cast`` reads. Any other text keeps its leading '#', which no cast accepts.
     """
-    text = F.regexp_replace(_col(c), rf"^{NUMBER_TRIM_CLASS}+|{NUMBER_TRIM_CLASS}+$", "")
-    sign = F.regexp_extract(text, r"^([+-]?)", 1)
-    digits = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
-    whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
-    return F.when(text.rlike(DECIMAL_TEXT), whole.try_cast("int"))
+    marked = F.concat(F.lit("#"), _col(c))
+    return F.regexp_replace(marked, LENIENT_NUMBER, "${sign}0${digits}").try_cast("int")
 
 
 def rounded_ratio(numerator: Column, denominator: Column, digits: int) -> Column:

@@ -1,7 +1,8 @@
 """Bounded-memory estimates for very large silver tables.
 
-``approx_summary`` replaces exact distinct counts by HyperLogLog++ sketches, which Spark merges
-as partial aggregates, so no distinct values are shuffled.
+``approx_summary`` replaces exact distinct counts by HyperLogLog sketches (Apache DataSketches,
+built into Spark): each task builds one compact sketch per column and only the sketches are
+shuffled and merged, so no distinct values move between tasks.
 
 ``heavy_hitters`` finds the most frequent values with the Misra-Gries summary: every task keeps
 at most ``counters`` counters while it reads its rows, the per-task summaries (at most
@@ -24,27 +25,29 @@ from pyspark.sql import types as T
 # this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+# Log2 of the number of buckets of the distinct-count sketches: 2^14 buckets give a relative
+# standard error of about 0.8%, and the sketch counts exactly while it holds few values.
+SKETCH_LG_K = 14
 
 # Counters kept per task by the heavy-hitter summary. With 2,000 counters every count is within
 # 0.05% of the row count.
 HEAVY_HITTER_COUNTERS = 2000
 
 
-def approx_distinct_with_null(c: str, rsd: float = DISTINCT_RSD):
+def approx_distinct_with_null(c: str, lg_k: int = SKETCH_LG_K):
     """Estimated number of different values of ``c``, NULL counting as one when present."""
-    return F.approx_count_distinct(F.col(c), rsd) + F.max(F.col(c).isNull().cast("int"))
+    estimate = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k)), F.lit(0))
+    return estimate + F.coalesce(F.max(F.col(c).isNull().cast("int")), F.lit(0))
 
 
-def approx_summary(silver: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_summary(silver: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Exact row count and estimated distinct reviews, products and customers, as rows."""
     names = ["total_records", "distinct_reviews", "distinct_products", "distinct_customers"]
     wide = silver.agg(
         F.count(F.lit(1)).cast("bigint").alias("total_records"),
-        approx_distinct_with_null("review_id", rsd).cast("bigint").alias("distinct_reviews"),
-        approx_distinct_with_null("product_id", rsd).cast("bigint").alias("distinct_products"),
-        approx_distinct_with_null("customer_id", rsd).cast("bigint").alias("distinct_customers"),
+        approx_distinct_with_null("review_id", lg_k).cast("bigint").alias("distinct_reviews"),
+        approx_distinct_with_null("product_id", lg_k).cast("bigint").alias("distinct_products"),
+        approx_distinct_with_null("customer_id", lg_k).cast("bigint").alias("distinct_customers"),
     )
     return wide.unpivot([], names, "metric", "value")
 

@@ -56,15 +56,28 @@ def reconcile(messages: DataFrame, value: str = "value") -> DataFrame:
     conversion. One output row; ``messages = not_object + incomplete + silver_rows``.
     """
     text = payload_text(value)
-    is_object = is_json_object(text)
-    fields = F.from_json(text, RAW_SCHEMA)
-    present = [fields.getField(f).isNotNull() for f in REQUIRED_FIELDS]
-    complete = is_object & present[0] & present[1] & present[2] & present[3]
-    rating = lenient_int(fields.getField("star_rating"))
-    helpful = lenient_int(fields.getField("helpful_votes"))
-    total = lenient_int(fields.getField("total_votes"))
-    date = strict_date(fields.getField("review_date"))
-    return messages.agg(
+    parsed = messages.select(
+        F.inline(
+            F.array(
+                F.struct(
+                    is_json_object(text).alias("is_object"),
+                    F.from_json(text, RAW_SCHEMA).alias("_review"),
+                )
+            )
+        )
+    )
+    fields = parsed.select(
+        "is_object", *[F.col("_review").getField(f).alias(f) for f in RAW_FIELDS]
+    )
+    is_object = F.col("is_object")
+    complete = is_object
+    for f in REQUIRED_FIELDS:
+        complete = complete & F.col(f).isNotNull()
+    rating = lenient_int("star_rating")
+    helpful = lenient_int("helpful_votes")
+    total = lenient_int("total_votes")
+    date = strict_date("review_date")
+    return fields.agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(~is_object).alias("not_object"),
         F.count_if(is_object & ~complete).alias("incomplete"),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.schema import CLASS_COUNT
-from reviewlake.session import broadcast_if_small
+from reviewlake.session import broadcast_if_small, checkpoint_root
 
 RATINGS = list(range(1, CLASS_COUNT + 1))
 
@@ -100,13 +100,22 @@ def class_scores(
     )
 
 
-def _score_bounds(scores: DataFrame, group: str, boundaries: int) -> DataFrame:
-    """Approximate quantiles of each (group, class) score distribution, plus counts."""
+def _score_bounds(
+    scores: DataFrame, group: str, boundaries: int, with_distinct: bool = False
+) -> DataFrame:
+    """Approximate quantiles of each (group, class) score distribution, as a stored table.
+
+    The table has one row per (group, class). It is checkpointed to the session's shared
+    checkpoint folder, so the size check before broadcasting it and the join that uses it read
+    the stored rows instead of aggregating the scores again.
+    """
+    checkpoint_root(scores.sparkSession)
     probs = [k / (boundaries + 1) for k in range(1, boundaries + 1)]
-    return scores.groupBy(group, "class_index").agg(
-        F.percentile_approx("score", probs, 10000).alias("bounds"),
-        F.approx_count_distinct("score", 0.01).alias("distinct_estimate"),
-    )
+    aggs = [F.percentile_approx("score", probs, 10000).alias("bounds")]
+    if with_distinct:
+        # Only compared with a threshold far from the exactness limit, so 5% error suffices.
+        aggs.append(F.approx_count_distinct("score", 0.05).alias("distinct_estimate"))
+    return scores.groupBy(group, "class_index").agg(*aggs).checkpoint()
 
 
 def _bucket(score: Column, bounds: Column) -> Column:
@@ -207,7 +216,7 @@ def binned_binary_auc(pred: DataFrame, group: str = "run_id", bins: int = 1000)
     rows, well under 0.01.
     """
     scores = class_scores(pred, group)
-    stats = _score_bounds(scores, group, bins // 2 - 1)
+    stats = _score_bounds(scores, group, bins // 2 - 1, with_distinct=True)
     few = stats.where(F.col("distinct_estimate") <= 2 * bins).select(group, "class_index")
     many = broadcast_if_small(
         stats.where(F.col("distinct_estimate") > 2 * bins).select(group, "class_index", "bounds"),

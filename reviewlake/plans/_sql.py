@@ -33,8 +33,14 @@ def half_up_mean(col: str, digits: int) -> str:
     )
 
 
+# Characters trimmed before a number is read (see reviewlake.functions.numbers).
+NUMBER_TRIM = (
+    r"[\x00-\x20\x7F-\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+)
+
+
 def lenient_int(col: str) -> str:
-    t = f"regexp_replace({col}, '^[\\x00-\\x20\\x7F-\\x{{9F}}]+|[\\x00-\\x20\\x7F-\\x{{9F}}]+$', '', 'g')"
+    t = f"regexp_replace({col}, '^{NUMBER_TRIM}+|{NUMBER_TRIM}+$', '', 'g')"
     return (
         f"(CASE WHEN regexp_matches({t}, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$') "
         f"THEN TRY_CAST(regexp_extract({t}, '^([+-]?)', 1) || "

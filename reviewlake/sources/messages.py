@@ -40,13 +40,15 @@ def decode_reviews(
     absent member gives NULL; other members are ignored and names match exactly. When the payload
     is not a JSON object every field is NULL. One row per message, repeated payloads included,
     with the ``keep`` columns in front.
+
+    The payload is parsed once, inside a one-row generator. Catalyst never copies a generator's
+    output into filters or projections below it, so later steps such as dropping incomplete rows
+    read the parsed struct instead of parsing the payload again for every field they test.
     """
     text = payload_text(value)
-    parsed = F.from_json(text, RAW_SCHEMA)
-    is_object = is_json_object(text)
-    return messages.select(
-        *keep, *[F.when(is_object, parsed.getField(f)).alias(f) for f in RAW_FIELDS]
-    )
+    review = F.when(is_json_object(text), F.from_json(text, RAW_SCHEMA)).alias("_review")
+    parsed = messages.select(*keep, F.inline(F.array(F.struct(review))))
+    return parsed.select(*keep, *[F.col("_review").getField(f).alias(f) for f in RAW_FIELDS])
 
 
 def read_topic(

@@ -32,11 +32,11 @@ def _apply(spark, values, expr, dtype="string"):
 
 def test_lenient_int(session):
     values = [" 4 ", "4.5", "-4.9", "4.", ".5", "+7", "\t7\n", "007", "-0", "2147483647",
-              "2147483648", "1e2", "x", "", "99999999999", None, "n/a", "five", ".", "-", "4.5.1",
-              " 8", "N/A"]
+              "\u00a08\u3000", "-2147483648", "2147483648", "1e2", "x", "", "99999999999", None,
+              "n/a", "five", ".", "-", "4.5.1", "N/A", "\u00a0", "#5", "4 5"]
     expected = [4, 4, -4, 4, 0, 7, 7, 7, 0, 2147483647,
-                None, None, None, None, None, None, None, None, None, None, None,
-                None, None]
+                8, -2147483648, None, None, None, None, None, None,
+                None, None, None, None, None, None, None, None, None]
     assert _apply(session, values, lenient_int) == expected
 
 
