@@ -210,10 +210,11 @@ def duplicate_review_ids(silver: DataFrame) -> DataFrame:
         silver.groupBy("review_id").agg(F.count(F.lit(1)).alias("row_count"))
         .where(F.col("row_count") > 1)
     )
-    rows = silver.join(repeated.select("review_id"), "review_id", "left_semi")
-    versions = rows.groupBy("review_id").agg(
+    ids = repeated.select(F.col("review_id").alias("_id"))
+    rows = silver.join(ids, silver["review_id"].eqNullSafe(ids["_id"]), "left_semi")
+    versions = rows.groupBy(F.col("review_id").alias("_id")).agg(
         F.count_distinct(F.struct(*[F.col(c) for c in silver.columns])).alias("versions")
     )
-    return repeated.join(versions, "review_id").select(
+    return repeated.join(versions, repeated["review_id"].eqNullSafe(versions["_id"])).select(
         "review_id", F.col("row_count").cast("bigint"), F.col("versions").cast("bigint")
     )
