@@ -31,6 +31,7 @@ from pyspark.storagelevel import StorageLevel
 from reviewlake.operators import evaluation as ev
 from reviewlake.operators.training_rows import check_classes, train_test_split
 from reviewlake.schema import CLASS_COUNT, FEATURES
+from reviewlake.session import checkpoint_root
 from reviewlake.sources.reports import write_report
 
 log = logging.getLogger(__name__)
@@ -85,7 +86,13 @@ def spec_named(name: str) -> ModelSpec:
 
 
 def fit(spec: ModelSpec, train: DataFrame) -> PipelineModel:
-    """Fit one spec's pipeline on training rows (``label`` plus the five feature columns)."""
+    """Fit one spec's pipeline on training rows (``label`` plus the five feature columns).
+
+    Tree ensembles checkpoint their intermediate state every few iterations into the session's
+    shared checkpoint folder, which is made sure to exist first, so a lost executor does not
+    force a recomputation of the whole boosting or forest history.
+    """
+    checkpoint_root(train.sparkSession)
     return spec.pipeline().fit(train)
 
 
