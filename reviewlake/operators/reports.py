@@ -218,3 +218,27 @@ def duplicate_review_ids(silver: DataFrame) -> DataFrame:
     return repeated.join(versions, repeated["review_id"].eqNullSafe(versions["_id"])).select(
         "review_id", F.col("row_count").cast("bigint"), F.col("versions").cast("bigint")
     )
+
+
+def latest_review_versions(silver: DataFrame) -> DataFrame:
+    """One row per review id: the stored version with the most votes, and how many rows it had.
+
+    Versions compare by total votes, then helpful votes, then every other column, NULL lowest,
+    so the choice is deterministic. The pick is a ``max`` over a struct, so Spark combines rows
+    inside each task before the shuffle and a review id with very many rows costs no more than
+    others.
+    """
+    others = [c for c in silver.columns if c not in ("review_id", "total_votes", "helpful_votes")]
+    key = F.struct(
+        F.col("total_votes").alias("_k1"),
+        F.col("helpful_votes").alias("_k2"),
+        *[F.col(c).alias(f"_k_{c}") for c in others],
+        F.struct(*[F.col(c) for c in silver.columns]).alias("_row"),
+    )
+    best = silver.groupBy(F.col("review_id").alias("_id")).agg(
+        F.max(key).alias("_best"), F.count(F.lit(1)).alias("row_count")
+    )
+    return best.select(
+        *[F.col(f"_best._row.{c}").alias(c) for c in silver.columns],
+        F.col("row_count").cast("bigint"),
+    )

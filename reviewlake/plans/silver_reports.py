@@ -101,6 +101,11 @@ def duplicate_review_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.duplicate_review_ids(_silver(spark, tables_dir))
 
 
+def latest_review_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver reduced to one row per review id, keeping the version with the most votes."""
+    return reports.latest_review_versions(_silver(spark, tables_dir))
+
+
 # DuckDB statements stating the same results over a view named review_silver.
 
 SUMMARY_SQL = f"""
@@ -199,3 +204,11 @@ SELECT review_id, sum(copies)::BIGINT AS row_count, count(*)::BIGINT AS versions
 FROM (SELECT *, count(*) AS copies FROM review_silver GROUP BY ALL)
 GROUP BY review_id HAVING sum(copies) > 1
 """
+LATEST_REVIEW_VERSIONS_SQL = f"""
+SELECT {", ".join(_sql.SILVER_COLUMNS)}, row_count::BIGINT AS row_count
+FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY
+                                   total_votes DESC NULLS LAST, helpful_votes DESC NULLS LAST, marketplace DESC NULLS LAST, customer_id DESC NULLS LAST, product_id DESC NULLS LAST, product_parent DESC NULLS LAST, product_title DESC NULLS LAST, product_category DESC NULLS LAST, star_rating DESC NULLS LAST, vine DESC NULLS LAST, verified_purchase DESC NULLS LAST, review_headline DESC NULLS LAST, review_body DESC NULLS LAST, review_date DESC NULLS LAST, review_length DESC NULLS LAST) AS rn,
+             count(*) OVER (PARTITION BY review_id) AS row_count
+      FROM review_silver)
+WHERE rn = 1
+"""

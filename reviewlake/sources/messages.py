@@ -162,3 +162,22 @@ def header_value(name: str, headers: str = "headers") -> Column:
     """The text of the record header ``name``, or NULL when the record lacks it."""
     match = F.filter(F.col(headers), lambda h: h.getField("key") == F.lit(name))
     return F.element_at(match, 1).getField("value").cast("string")
+
+
+def payload_repeats(messages: DataFrame) -> DataFrame:
+    """Per topic: messages, distinct payloads, and messages repeating an earlier payload.
+
+    Payloads are compared by their SHA-256 digest, so only 32 bytes per message are shuffled
+    instead of whole payloads; a digest collision between different payloads is not a practical
+    concern. Payloads repeated many times are combined inside each task before the shuffle.
+    """
+    per_payload = messages.groupBy("topic", F.sha2(F.col("value"), 256).alias("digest")).agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+    return per_payload.groupBy("topic").agg(
+        F.sum("copies").cast("bigint").alias("messages"),
+        F.count(F.lit(1)).cast("bigint").alias("distinct_payloads"),
+        (F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("repeated_messages"),
+        F.count_if(F.col("copies") > 1).cast("bigint").alias("repeated_payloads"),
+        F.max("copies").cast("bigint").alias("max_copies"),
+    )
