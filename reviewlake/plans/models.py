@@ -13,8 +13,8 @@ from pyspark.storagelevel import StorageLevel
 from reviewlake.operators import features as feat
 from reviewlake.operators import training as tm
 from reviewlake.operators import training_rows as tr
-from reviewlake.session import scratch_path
-from reviewlake.sources.tables import load_table
+from reviewlake.session import scratch_path, table_signature
+from reviewlake.sources.tables import load_table, table_path
 
 SILVER = "review_silver"
 
@@ -62,9 +62,20 @@ def naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _fit_and_score(spark, tables_dir, "naive_bayes")
 
 
-def _train(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> tm.TrainingOutcome:
-    out_dir = out_dir or scratch_path(spark, "training")
-    return tm.train_and_select(_training_rows(spark, tables_dir), out_dir)
+# Training rounds already run in this process, by session and silver table signature. The jobs
+# below share one round, so the five specs are fitted once per session and dataset.
+_ROUNDS: dict[tuple, tm.TrainingOutcome] = {}
+
+
+def _train(spark: SparkSession, tables_dir: str) -> tm.TrainingOutcome:
+    key = (
+        spark.sparkContext.applicationId,
+        table_signature(spark, table_path(tables_dir, SILVER)),
+    )
+    if key not in _ROUNDS:
+        rows = _training_rows(spark, tables_dir)
+        _ROUNDS[key] = tm.train_and_select(rows, scratch_path(spark, "training"))
+    return _ROUNDS[key]
 
 
 def score_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
