@@ -314,7 +314,7 @@ def train_per_group(
     group: str,
     out_dir: str,
     specs: list[ModelSpec] | None = None,
-    parallel: int = 4,
+    parallel: int = 8,
     split_seed: int = 42,
 ) -> GroupTrainingOutcome:
     """Train and compare the specs separately for each value of ``group`` (NULL included).
@@ -323,8 +323,9 @@ def train_per_group(
     A group whose training side lacks one of the five classes is skipped and listed, with its
     missing classes, in the ``skipped`` output (also written below ``out_dir``). Each remaining
     group gets one result row per spec and exactly one ``is_best`` row; its best pipeline is saved
-    under ``models/<index>-<spec>``. Groups are fitted ``parallel`` at a time; the number of group
-    values is read to the driver, so ``group`` should have few values (such as product category).
+    under ``models/<index>-<spec>``. Up to ``parallel`` (group, spec) fits run at once from driver
+    threads; the group values are read to the driver, so ``group`` should have few values (such
+    as product category).
     """
     spark = rows.sparkSession
     specs = specs or MODEL_SPECS
@@ -350,33 +351,27 @@ def train_per_group(
             for r in split.groupBy(group, "split").agg(F.count(F.lit(1)).alias("n")).collect()
         }
 
-        def fit_group(index_value):
-            index, value = index_value
+        def fit_one(task):
+            index, value, spec = task
             mine = split.where(F.col(group).eqNullSafe(F.lit(value)))
-            tr = mine.where(F.col("split") == "train")
-            te = mine.where(F.col("split") == "test")
-            fitted = {s.name: fit(s, tr) for s in specs}
-            scored = [
-                score(fitted[s.name], te).select(
-                    F.lit(index * 100 + s.order).alias("run_key"),
-                    F.lit(value).cast("string").alias(group),
-                    F.lit(s.name).alias("model_name"),
-                    F.lit(s.order).alias("spec_order"),
-                    "*",
-                )
-                for s in specs
-            ]
-            return index, value, fitted, scored
+            model = fit(spec, mine.where(F.col("split") == "train"))
+            scored = score(model, mine.where(F.col("split") == "test")).select(
+                F.lit(index * 100 + spec.order).alias("run_key"),
+                F.lit(value).cast("string").alias(group),
+                F.lit(spec.name).alias("model_name"),
+                F.lit(spec.order).alias("spec_order"),
+                "*",
+            )
+            return value, spec.name, model, scored
 
+        tasks = [(i, v, s) for i, v in enumerate(trained) for s in specs]
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            fitted_groups = list(pool.map(fit_group, list(enumerate(trained))))
+            fitted = list(pool.map(fit_one, tasks))
         predictions = None
         models = {}
-        for index, value, fitted, scored in fitted_groups:
-            for name, model in fitted.items():
-                models[(value, name)] = model
-            for part in scored:
-                predictions = part if predictions is None else predictions.unionByName(part)
+        for value, name, model, scored in fitted:
+            models[(value, name)] = model
+            predictions = scored if predictions is None else predictions.unionByName(scored)
         predictions_path = f"{out_dir}/predictions"
         if predictions is not None:
             predictions.write.mode("overwrite").parquet(predictions_path)
