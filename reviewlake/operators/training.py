@@ -9,6 +9,7 @@ the predictions have been written.
 from __future__ import annotations
 
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -38,6 +39,9 @@ log = logging.getLogger(__name__)
 
 SEED = 42
 
+# How class labels are derived from ratings, recorded with every result.
+LABEL_DEFINITION = "label = star_rating - 1.0"
+
 
 @dataclass(frozen=True)
 class ModelSpec:
@@ -239,7 +243,8 @@ def train_and_select(
 
     ``rows`` are validated training rows with ``review_id``, ``label`` and the five features.
     Writes below ``out_dir``: the test predictions of every spec (``predictions``), one result
-    record per spec appended to ``results``, each spec's confusion matrix and importance ranking
+    record per spec appended to ``results`` (with a round id, run id, time, label definition
+    and registry name; ``is_best`` marks the winner), each spec's confusion matrix and importance ranking
     as CSV reports (``artifacts/<spec>/...``), and the best pipeline saved under
     ``models/<registry_name>``. The winner is chosen on the rows it is scored on, so its scores
     are optimistic. ``parallel`` specs are fitted at once from driver threads; each fit is
@@ -266,9 +271,22 @@ def train_and_select(
         split.unpersist()
     stored = spark.read.parquet(predictions_path)
     results = evaluate_models(spark, stored, models, specs, counts)
+    round_id = uuid.uuid4().hex
     results_path = f"{out_dir}/results"
-    results.write.mode("append").parquet(results_path)
-    final = spark.read.parquet(results_path)
+    record = results.select(
+        F.lit(round_id).alias("round_id"),
+        F.concat(F.lit(f"{round_id}-"), F.col("spec_order").cast("string")).alias("run_id"),
+        F.current_timestamp().alias("recorded_at"),
+        F.lit(LABEL_DEFINITION).alias("label_definition"),
+        F.lit(registry_name).alias("registry_name"),
+        "*",
+    )
+    record.write.mode("append").parquet(results_path)
+    final = (
+        spark.read.parquet(results_path)
+        .where(F.col("round_id") == round_id)
+        .select(*results.columns)
+    )
     best = final.where(F.col("is_best")).select("model_name").first()["model_name"]
     for s in specs:
         own = stored.where(F.col("model_name") == s.name)

@@ -66,19 +66,25 @@ def _display_order(name: str) -> list:
     return orders.get(name, [])
 
 
-def write_eda_reports(silver: DataFrame, out_dir: str) -> dict[str, str]:
+def write_eda_reports(silver: DataFrame, out_dir: str, show: bool = False) -> dict[str, str]:
     """Write the ten reports over ``silver``, each as one CSV file in ``out_dir/<report>``.
 
     Raises ``ValueError`` before writing anything when ``silver`` is empty. Every report folder is
-    replaced; text is written untrimmed and NULL apart from ''.
+    replaced; text is written untrimmed and NULL apart from ''. With ``show``, the first 20 rows
+    of each report are also printed, untruncated.
     """
     require_rows(silver, "the silver table")
     paths = {}
     for name, build in EDA_REPORTS.items():
         df = build(silver)
         order = _display_order(name)
+        ordered = df.orderBy(*order) if order else df
         path = f"{out_dir}/{name}"
-        write_report(df.orderBy(*order) if order else df, path)
+        write_report(ordered, path)
+        if show:
+            print(f"\n=== {name} ===")
+            written = read_report(silver.sparkSession, path, reports.report_schema(name))
+            (written.orderBy(*order) if order else written).show(20, truncate=False)
         paths[name] = path
     return paths
 

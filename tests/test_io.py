@@ -103,3 +103,10 @@ def test_eda_reports_write_one_file_each(spark, scratch):
     share = chart.where("chart = 'verified_share'").agg(F.sum("value")).first()[0]
     assert share == pytest.approx(100.0)
 
+
+
+def test_eda_reports_can_be_shown(spark, scratch, capsys):
+    silver = spark.read.parquet(os.path.join(data_dir("sf0.001"), "review_silver.parquet"))
+    jobs.write_eda_reports(silver, os.path.join(scratch, "eda"), show=True)
+    out = capsys.readouterr().out
+    assert "=== top_customers ===" in out and "=== avg_votes_by_rating ===" in out
