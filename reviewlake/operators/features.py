@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from reviewlake.functions.flags import helpfulness_ratio, verified_flag
 from reviewlake.functions.text import char_length, word_count
 from reviewlake.schema import FEATURES, GOLD_FIELDS
+from reviewlake.session import broadcast_if_small
+
+# At most this many per-group means are broadcast; beyond it the join shuffles.
+MAX_BROADCAST_GROUPS = 100_000
 
 
 def add_word_count(df: DataFrame) -> DataFrame:
@@ -76,12 +80,14 @@ def gold_features_by_group(
 ) -> DataFrame:
     """Gold rows whose long-review threshold is the mean word count within each ``group`` value.
 
-    The per-group means form a table with one row per group; it is joined back on the group key.
+    The per-group means form a table with one row per group. It is broadcast back to the rows
+    after a row-count check, so a group holding most of the rows causes no skewed shuffle.
     """
     with_words = add_word_count(silver)
     means = with_words.groupBy(group).agg(
         F.avg(F.col("review_word_count").cast("double")).alias("_group_mean")
     )
+    means = broadcast_if_small(means, MAX_BROADCAST_GROUPS)
     joined = with_words.join(means, with_words[group].eqNullSafe(means[group])).drop(means[group])
     out = add_helpfulness_ratio(joined)
     out = add_headline_length(out)
