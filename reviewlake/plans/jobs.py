@@ -7,6 +7,7 @@ checkpoint folder (``spark.checkpoint.dir``) is used.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,26 +67,33 @@ def _display_order(name: str) -> list:
     return orders.get(name, [])
 
 
-def write_eda_reports(silver: DataFrame, out_dir: str, show: bool = False) -> dict[str, str]:
+def write_eda_reports(
+    silver: DataFrame, out_dir: str, show: bool = False, parallel: int = 4
+) -> dict[str, str]:
     """Write the ten reports over ``silver``, each as one CSV file in ``out_dir/<report>``.
 
     Raises ``ValueError`` before writing anything when ``silver`` is empty. Every report folder is
-    replaced; text is written untrimmed and NULL apart from ''. With ``show``, the first 20 rows
-    of each report are also printed, untruncated.
+    replaced; text is written untrimmed and NULL apart from ''. The reports are independent
+    jobs, so up to ``parallel`` of them run at once. With ``show``, the first 20 rows of each
+    report are also printed, untruncated.
     """
     require_rows(silver, "the silver table")
-    paths = {}
-    for name, build in EDA_REPORTS.items():
-        df = build(silver)
+
+    def write_one(name: str) -> tuple[str, str]:
         order = _display_order(name)
-        ordered = df.orderBy(*order) if order else df
+        df = EDA_REPORTS[name](silver)
         path = f"{out_dir}/{name}"
-        write_report(ordered, path)
-        if show:
+        write_report(df.orderBy(*order) if order else df, path)
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        paths = dict(pool.map(write_one, EDA_REPORTS))
+    if show:
+        for name, path in paths.items():
             print(f"\n=== {name} ===")
             written = read_report(silver.sparkSession, path, reports.report_schema(name))
+            order = _display_order(name)
             (written.orderBy(*order) if order else written).show(20, truncate=False)
-        paths[name] = path
     return paths
 
 
