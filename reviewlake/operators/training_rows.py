@@ -41,6 +41,21 @@ def training_rows(gold: DataFrame, validate: bool = True) -> DataFrame:
     return out
 
 
+def check_label_range(rows: DataFrame, label: str = "label") -> None:
+    """Raise ``ValueError`` when any label is not a class 0-4 or when there are no rows."""
+    r = F.col(label)
+    stats = rows.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if((r < 0) | (r > CLASS_COUNT - 1) | (r != F.floor(r))).alias("out_of_range"),
+    ).first()
+    if stats["rows"] == 0:
+        raise ValueError("No training rows left after dropping incomplete rows.")
+    if stats["out_of_range"]:
+        raise ValueError(
+            f"{stats['out_of_range']} training rows have a rating outside 1-{CLASS_COUNT}."
+        )
+
+
 def check_classes(rows: DataFrame, label: str = "label") -> dict[int, int]:
     """Raise unless every label is a class 0-4 and each class has a row; return class counts."""
     r = F.col(label)

@@ -102,6 +102,7 @@ def train_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
         silver, "product_category", keep=["review_id", "product_category"]
     )
     rows = tr.training_rows(gold, validate=False)
+    tr.check_label_range(rows)
     outcome = tm.train_per_group(rows, "product_category", scratch_path(spark, "per-category"))
     return outcome.results
 

@@ -114,3 +114,12 @@ def test_train_per_group_skips_groups_missing_a_class(spark, scratch):
     assert {r.grp for r in results} == {"a"} and len(results) == 2
     assert sum(r.is_best for r in results) == 1
     assert [tuple(r) for r in outcome.skipped.collect()] == [("b", 5)]
+
+
+def test_label_range_check(spark):
+    rows = _rows(spark, 20)
+    tr.check_label_range(rows)
+    with pytest.raises(ValueError, match="outside"):
+        tr.check_label_range(rows.withColumn("label", F.lit(5.0)))
+    with pytest.raises(ValueError, match="No training rows"):
+        tr.check_label_range(rows.limit(0))
