@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.flags import helpfulness_ratio, verified_flag
 from reviewlake.functions.text import char_length, word_count
-from reviewlake.schema import FEATURES, GOLD_FIELDS
+from reviewlake.schema import GOLD_FIELDS
 from reviewlake.session import broadcast_if_small
 
 # At most this many per-group means are broadcast; beyond it the join shuffles.
@@ -95,5 +95,3 @@ def gold_features_by_group(
     out = add_long_review_flag(out, F.col("_group_mean"))
     return out.select(*keep, *GOLD_FIELDS)
 
-
-FEATURE_COLUMNS = FEATURES

@@ -50,10 +50,6 @@ def distinct_with_null(c: str) -> Column:
     return F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))
 
 
-def _unpivot(wide: DataFrame, names: list[str], key: str, value: str) -> DataFrame:
-    return wide.unpivot([], names, key, value)
-
-
 def summary(silver: DataFrame) -> DataFrame:
     """Rows plus distinct reviews, products and customers, as ``(metric, value)`` rows."""
     wide = silver.agg(
@@ -63,8 +59,8 @@ def summary(silver: DataFrame) -> DataFrame:
         distinct_with_null("customer_id").alias("distinct_customers"),
     )
     names = ["total_records", "distinct_reviews", "distinct_products", "distinct_customers"]
-    return _unpivot(
-        wide.select(*[F.col(n).cast("bigint").alias(n) for n in names]), names, "metric", "value"
+    return wide.select(*[F.col(n).cast("bigint").alias(n) for n in names]).unpivot(
+        [], names, "metric", "value"
     )
 
 
@@ -112,7 +108,7 @@ def missing_values(silver: DataFrame) -> DataFrame:
     df = with_review_month(silver)
     names = [c for c in SILVER_FIELDS if c in df.columns] + ["review_month"]
     wide = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in names])
-    return _unpivot(wide, names, "column_name", "missing_count")
+    return wide.unpivot([], names, "column_name", "missing_count")
 
 
 def value_counts(df: DataFrame, *columns: str) -> DataFrame:
