@@ -110,3 +110,16 @@ def test_eda_reports_can_be_shown(spark, scratch, capsys):
     jobs.write_eda_reports(silver, os.path.join(scratch, "eda"), show=True)
     out = capsys.readouterr().out
     assert "=== top_customers ===" in out and "=== avg_votes_by_rating ===" in out
+
+
+def test_report_files_keep_display_order(spark, scratch):
+    silver = spark.read.parquet(os.path.join(data_dir("odd"), "review_silver.parquet"))
+    out = os.path.join(scratch, "eda")
+    jobs.write_eda_reports(silver, out)
+    ratings = [r.star_rating for r in spark.read.option("header", "true").schema(
+        "star_rating int, count bigint").csv(os.path.join(out, "rating_distribution")).collect()]
+    assert ratings[0] is None and ratings[1:] == sorted(ratings[1:])
+    counts = [r["count"] for r in read_report(
+        spark, os.path.join(out, "verified_distribution"),
+        "verified_purchase string, count bigint").collect()]
+    assert counts == sorted(counts, reverse=True)

@@ -123,3 +123,12 @@ def test_label_range_check(spark):
         tr.check_label_range(rows.withColumn("label", F.lit(5.0)))
     with pytest.raises(ValueError, match="No training rows"):
         tr.check_label_range(rows.limit(0))
+
+
+def test_random_split_mode_keeps_every_row(spark):
+    rows = _rows(spark, 300)
+    split = tr.train_test_split(rows, mode="random")
+    sides = dict(split.groupBy("split").count().collect())
+    assert set(sides) == {"train", "test"} and sum(sides.values()) == 300
+    with pytest.raises(ValueError):
+        tr.train_test_split(rows, mode="other")
