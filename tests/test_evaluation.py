@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.sql import functions as F
 
 from reviewlake.operators import evaluation as ev
 
@@ -140,3 +141,22 @@ def test_best_model_tie_breaks(spark):
     assert best == {"c": 13, "d": 22}
     tied = board.where("run_id in (11, 12)")
     assert ev.best_model(tied).first().run_id == 12
+
+
+def test_binary_auc_equals_mllib_exact_evaluator(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    rng = random.Random(5)
+    rows = []
+    for _ in range(400):
+        y = rng.randrange(5)
+        scores = [round(rng.random() + (0.3 if c == y else 0.0), 2) for c in range(5)]
+        rows.append((1, float(y), 0.0, scores, scores))
+    df = _scored(spark, rows)
+    ours = {r.class_index: r.auc for r in ev.binary_auc(df).collect()}
+    for c in range(5):
+        one = df.select((F.col("label") == c).cast("double").alias("y"),
+                        F.col("probability")[c].alias("score"))
+        mllib = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="y",
+                                              metricName="areaUnderROC", numBins=0).evaluate(one)
+        assert ours[c] == pytest.approx(mllib)
