@@ -81,3 +81,13 @@ def test_rounded_mean_halves_away_from_zero(session):
     assert down.agg(rounded_mean("x", 2)).first()[0] == -1.01
     empty = session.createDataFrame([(None,)], "x int")
     assert empty.agg(rounded_mean("x", 2)).first()[0] is None
+
+
+def test_long_review_flag_is_strictly_above_the_mean(session):
+    from reviewlake.operators.features import add_long_review_flag
+
+    df = session.createDataFrame([(1,), (2,), (3,)], "review_word_count int")
+    flags = [r.is_long_review for r in add_long_review_flag(df).orderBy("review_word_count").collect()]
+    assert flags == [0, 0, 1]
+    fixed = [r.is_long_review for r in add_long_review_flag(df, 0.5).orderBy("review_word_count").collect()]
+    assert fixed == [1, 1, 1]
