@@ -231,10 +231,21 @@ def publish_tsv(
     """Publish every well-formed TSV line as one keyless JSON message of strings.
 
     Member names are each file's header names verbatim. The message headers carry the line's
-    file and line number. Skipped lines (wrong field count) are written with their file and field
-    count to ``skipped_path`` when given, and their number per file is logged.
+    file and line number. Each skipped line (wrong field count) is logged with its file, line
+    number and field count by the executor that reads it, and written to ``skipped_path`` when
+    given; the driver logs the number of skipped lines per file.
     """
     rejects = tsv.rejected_lines(lines)
+
+    def log_skipped(rows):
+        skipped_log = logging.getLogger("reviewlake.tsv")
+        for r in rows:
+            skipped_log.warning(
+                "Skipped line %d of %s: %d fields, the header has %d",
+                r["line_no"], r["source_file"], r["field_count"], r["header_count"],
+            )
+
+    rejects.foreachPartition(log_skipped)
     if skipped_path:
         rejects.write.mode("append").parquet(skipped_path)
     for row in rejects.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).collect():
