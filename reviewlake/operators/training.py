@@ -171,6 +171,8 @@ class TrainingOutcome:
 def _fit_all(
     specs: list[ModelSpec], train: DataFrame, parallel: int
 ) -> dict[str, PipelineModel]:
+    if not specs:
+        return {}
     if parallel <= 1:
         return {s.name: fit(s, train) for s in specs}
     with ThreadPoolExecutor(max_workers=parallel) as pool:
@@ -238,6 +240,7 @@ def train_and_select(
     registry_name: str = "review_rating_classifier",
     parallel: int = 5,
     split_seed: int = 42,
+    fitted: dict[str, PipelineModel] | None = None,
 ) -> TrainingOutcome:
     """Fit every spec on the same training rows, evaluate on the same test rows, keep the best.
 
@@ -248,7 +251,8 @@ def train_and_select(
     as CSV reports (``artifacts/<spec>/...``), and the best pipeline saved under
     ``models/<registry_name>``. The winner is chosen on the rows it is scored on, so its scores
     are optimistic. ``parallel`` specs are fitted at once from driver threads; each fit is
-    itself a series of distributed jobs over the cached training rows.
+    itself a series of distributed jobs over the cached training rows. ``fitted`` may hold
+    pipelines of some specs already fitted on the same training side; they are not fitted again.
     """
     spark = rows.sparkSession
     specs = specs or MODEL_SPECS
@@ -258,7 +262,9 @@ def train_and_select(
         test = split.where(F.col("split") == "test")
         check_classes(train)
         counts = split_counts(split)
-        models = _fit_all(specs, train, parallel)
+        fitted = fitted or {}
+        models = dict(fitted)
+        models.update(_fit_all([s for s in specs if s.name not in fitted], train, parallel))
         predictions = None
         for s in specs:
             scored = score(models[s.name], test).select(

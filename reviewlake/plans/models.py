@@ -24,15 +24,29 @@ def _training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tr.training_rows(gold)
 
 
+# Models already fitted in this process, by session, silver table signature and spec name. A
+# training round fills it for all five specs; a single-spec job adds its own fit.
+_MODELS: dict[tuple, object] = {}
+
+
+def _dataset_key(spark: SparkSession, tables_dir: str) -> tuple:
+    return (
+        spark.sparkContext.applicationId,
+        table_signature(spark, table_path(tables_dir, SILVER)),
+    )
+
+
 def _fit_and_score(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     split = tr.train_test_split(_training_rows(spark, tables_dir))
-    train = split.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = tm.fit(tm.spec_named(name), train)
-    finally:
-        train.unpersist()
+    key = (*_dataset_key(spark, tables_dir), name)
+    if key not in _MODELS:
+        train = split.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _MODELS[key] = tm.fit(tm.spec_named(name), train)
+        finally:
+            train.unpersist()
     test = split.where(F.col("split") == "test")
-    return tm.score(model, test).select(
+    return tm.score(_MODELS[key], test).select(
         "review_id", "label", "raw_prediction", "probability", "prediction"
     )
 
@@ -68,13 +82,13 @@ _ROUNDS: dict[tuple, tm.TrainingOutcome] = {}
 
 
 def _train(spark: SparkSession, tables_dir: str) -> tm.TrainingOutcome:
-    key = (
-        spark.sparkContext.applicationId,
-        table_signature(spark, table_path(tables_dir, SILVER)),
-    )
+    key = _dataset_key(spark, tables_dir)
     if key not in _ROUNDS:
         rows = _training_rows(spark, tables_dir)
-        _ROUNDS[key] = tm.train_and_select(rows, scratch_path(spark, "training"))
+        fitted = {s.name: _MODELS[(*key, s.name)] for s in tm.MODEL_SPECS if (*key, s.name) in _MODELS}
+        _ROUNDS[key] = tm.train_and_select(rows, scratch_path(spark, "training"), fitted=fitted)
+        for name, model in _ROUNDS[key].models.items():
+            _MODELS.setdefault((*key, name), model)
     return _ROUNDS[key]
 
 
