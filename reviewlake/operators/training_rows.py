@@ -6,6 +6,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlake.schema import CLASS_COUNT, FEATURES
 
@@ -14,9 +15,16 @@ SPLIT_SEED = 42
 TEST_FRACTION = 0.2
 
 
-def _present(c: str) -> Column:
+def _present(df: DataFrame, c: str) -> Column:
+    """Not NULL, and for floating-point columns not NaN either.
+
+    Integer features cannot be NaN, and expressions that never give NULL fold to true, so the
+    check costs nothing for them and needs none of their inputs.
+    """
     col = F.col(c)
-    return col.isNotNull() & ~F.isnan(col.cast("double"))
+    if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
+        return col.isNotNull() & ~F.isnan(col)
+    return col.isNotNull()
 
 
 def training_rows(gold: DataFrame, validate: bool = True) -> DataFrame:
@@ -28,7 +36,7 @@ def training_rows(gold: DataFrame, validate: bool = True) -> DataFrame:
     """
     kept = gold
     for c in ["star_rating"] + FEATURES:
-        kept = kept.where(_present(c))
+        kept = kept.where(_present(gold, c))
     passthrough = [c for c in gold.columns if c not in ["star_rating"] + FEATURES]
     out = kept.select(
         *passthrough,
