@@ -10,11 +10,13 @@ arrays ``probability`` (may be NULL) and ``raw_prediction``.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.schema import CLASS_COUNT
-from reviewlake.session import broadcast_if_small, checkpoint_root
+from reviewlake.session import broadcast_if_small, store
 
 RATINGS = list(range(1, CLASS_COUNT + 1))
 
@@ -105,23 +107,44 @@ def _score_bounds(
 ) -> DataFrame:
     """Approximate quantiles of each (group, class) score distribution, as a stored table.
 
-    The table has one row per (group, class). It is checkpointed to the session's shared
+    The table has one row per (group, class). It is stored below the session's shared
     checkpoint folder, so the size check before broadcasting it and the join that uses it read
     the stored rows instead of aggregating the scores again.
     """
-    checkpoint_root(scores.sparkSession)
     probs = [k / (boundaries + 1) for k in range(1, boundaries + 1)]
     aggs = [F.percentile_approx("score", probs, 10000).alias("bounds")]
     if with_distinct:
         # Only compared with a threshold far from the exactness limit, so 5% error suffices.
         aggs.append(F.approx_count_distinct("score", 0.05).alias("distinct_estimate"))
-    return scores.groupBy(group, "class_index").agg(*aggs).checkpoint()
+    return store(scores.groupBy(group, "class_index").agg(*aggs), "score-bounds")
+
+
+def _coarse_bounds(bounds: Column, fanout: int) -> Column:
+    """Every ``fanout``-th boundary: the first level of the two-step bucket search."""
+    return F.transform(
+        F.sequence(F.lit(1), F.lit(fanout - 1)), lambda i: F.element_at(bounds, i * fanout)
+    )
 
 
-def _bucket(score: Column, bounds: Column) -> Column:
-    """Order-preserving bucket of a score: boundaries get buckets of their own."""
-    below = F.size(F.filter(bounds, lambda b: b < score))
-    return 2 * below + F.array_contains(bounds, score).cast("int")
+def _bucket(
+    score: Column, bounds: Column, fanout: int | None = None, coarse: Column | None = None
+) -> Column:
+    """Order-preserving bucket of a score among sorted boundaries; boundaries get buckets of their own.
+
+    The bucket is ``2 * (boundaries below the score)`` plus 1 when the score equals the next
+    boundary. With ``fanout`` f, ``f * f - 1`` boundaries and their ``coarse`` list (every f-th
+    boundary, see ``_coarse_bounds``), the count is found in two steps: among the coarse
+    boundaries, then among the ``f - 1`` boundaries of the chosen segment, so each score is
+    compared with about ``2 * f`` boundaries instead of all of them.
+    """
+    if fanout is None:
+        below = F.size(F.filter(bounds, lambda b: b < score))
+    else:
+        segment = F.size(F.filter(coarse, lambda b: b < score))
+        fine = F.slice(bounds, segment * fanout + 1, F.lit(fanout - 1))
+        below = segment * fanout + F.size(F.filter(fine, lambda b: b < score))
+    next_bound = F.try_element_at(bounds, (below + 1).cast("int"))
+    return 2 * below + F.coalesce(next_bound == score, F.lit(False)).cast("int")
 
 
 def _auc_from_histogram(hist: DataFrame, group: str, order: str) -> DataFrame:
@@ -152,25 +175,25 @@ def _finish_auc(ranked: DataFrame, group: str) -> DataFrame:
     )
 
 
-def binary_auc(pred: DataFrame, group: str = "run_id", buckets: int = 127) -> DataFrame:
+def binary_auc(pred: DataFrame, group: str = "run_id", fanout: int = 16) -> DataFrame:
     """Exact one-versus-rest ROC AUC per group and class, ties counted one half.
 
     Scores are first reduced to one row per distinct score with its positive and negative
-    counts. Running totals of negatives are then taken within score buckets cut at approximate
-    quantiles of each (group, class), and the totals of earlier buckets are added from a small
-    table with one row per bucket. A single run holding most of the rows is therefore sorted by
+    counts. Running totals of negatives are then taken within score buckets cut at
+    ``fanout * fanout - 1`` approximate quantiles of each (group, class), and the totals of
+    earlier buckets are added from a small table with one row per bucket. A single run holding most of the rows is therefore sorted by
     many tasks, one bucket each, and the result is exact whatever the bucket sizes.
     """
     scores = class_scores(pred, group)
     by_score = scores.groupBy(group, "class_index", "score").agg(
         F.count_if(F.col("positive")).alias("p"), F.count_if(~F.col("positive")).alias("n")
     )
-    bounds = broadcast_if_small(
-        _score_bounds(scores, group, buckets).select(group, "class_index", "bounds"),
-        MAX_BROADCAST_GROUPS,
+    bounds = _score_bounds(scores, group, fanout * fanout - 1).select(
+        group, "class_index", "bounds", _coarse_bounds(F.col("bounds"), fanout).alias("coarse")
     )
+    bounds = broadcast_if_small(bounds, MAX_BROADCAST_GROUPS)
     bucketed = by_score.join(bounds, [group, "class_index"]).withColumn(
-        "bucket", _bucket(F.col("score"), F.col("bounds"))
+        "bucket", _bucket(F.col("score"), F.col("bounds"), fanout, F.col("coarse"))
     )
     within = Window.partitionBy(group, "class_index", "bucket").orderBy("score").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -210,16 +233,20 @@ def binned_binary_auc(pred: DataFrame, group: str = "run_id", bins: int = 1000)
     The histograms are built by partial aggregation, so only bin counts are shuffled. A (group,
     class) whose scores take few distinct values (estimated at most ``2 * bins``) gets one bin
     per value, or rank bins when there are more than ``bins`` values, which is exact when there
-    are at most ``bins`` values. Other groups are cut at ``bins // 2 - 1`` approximate quantiles,
-    each quantile value forming a bin of its own, so at most ``bins - 1`` bins. Pairs inside one
+    are at most ``bins`` values. Other groups are cut at ``f * f - 1`` approximate quantiles with
+    ``f = isqrt(bins // 2)`` (483 for 1,000 bins), each quantile value forming a bin of its own,
+    so fewer than ``bins`` bins. Pairs inside one
     bin count one half; with equal-frequency bins this moves the AUC by about one bin's share of
     rows, well under 0.01.
     """
     scores = class_scores(pred, group)
-    stats = _score_bounds(scores, group, bins // 2 - 1, with_distinct=True)
+    fanout = max(2, math.isqrt(bins // 2))
+    stats = _score_bounds(scores, group, fanout * fanout - 1, with_distinct=True)
     few = stats.where(F.col("distinct_estimate") <= 2 * bins).select(group, "class_index")
     many = broadcast_if_small(
-        stats.where(F.col("distinct_estimate") > 2 * bins).select(group, "class_index", "bounds"),
+        stats.where(F.col("distinct_estimate") > 2 * bins).select(
+            group, "class_index", "bounds", _coarse_bounds(F.col("bounds"), fanout).alias("coarse")
+        ),
         MAX_BROADCAST_GROUPS,
     )
     by_value = (
@@ -239,7 +266,7 @@ def binned_binary_auc(pred: DataFrame, group: str = "run_id", bins: int = 1000)
     ).groupBy(group, "class_index", "bin").agg(F.sum("p").alias("p"), F.sum("n").alias("n"))
     quantile_bins = (
         scores.join(many, [group, "class_index"])
-        .withColumn("bin", _bucket(F.col("score"), F.col("bounds")))
+        .withColumn("bin", _bucket(F.col("score"), F.col("bounds"), fanout, F.col("coarse")))
         .groupBy(group, "class_index", "bin")
         .agg(F.count_if(F.col("positive")).alias("p"), F.count_if(~F.col("positive")).alias("n"))
     )

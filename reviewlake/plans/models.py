@@ -81,6 +81,12 @@ def naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
 _ROUNDS: dict[tuple, tm.TrainingOutcome] = {}
 
 
+def clear_fitted_models() -> None:
+    """Forget the models and training rounds kept for this process, so the next job refits."""
+    _MODELS.clear()
+    _ROUNDS.clear()
+
+
 def _train(spark: SparkSession, tables_dir: str) -> tm.TrainingOutcome:
     key = _dataset_key(spark, tables_dir)
     if key not in _ROUNDS:

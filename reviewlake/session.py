@@ -96,3 +96,14 @@ def table_signature(spark: SparkSession, path: str) -> tuple:
         while files.hasNext():
             latest = max(latest, int(files.next().getModificationTime()))
     return (str(status.getPath()), size, latest)
+
+
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a Parquet table below the shared checkpoint folder and read it back.
+
+    The result's lineage starts at the stored files, so later jobs neither recompute ``df`` nor
+    lose it with an executor. Meant for small intermediate tables that several steps read.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

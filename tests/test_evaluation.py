@@ -64,10 +64,10 @@ def _brute_auc(scores, labels):
 
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 4), st.integers(0, 12)), min_size=2, max_size=60),
-       st.integers(1, 3))
-def test_binary_auc_equals_pair_counting(spark, rows, buckets):
+       st.integers(2, 4))
+def test_binary_auc_equals_pair_counting(spark, rows, fanout):
     data = [(1, float(y), 0.0, None, [s / 4.0 * (c + 1) for c in range(5)]) for y, s in rows]
-    got = {r.class_index: r.auc for r in ev.binary_auc(_scored(spark, data), buckets=buckets).collect()}
+    got = {r.class_index: r.auc for r in ev.binary_auc(_scored(spark, data), fanout=fanout).collect()}
     for c in range(5):
         expected = _brute_auc([d[4][c] for d in data], [d[1] == c for d in data])
         if expected is None:
