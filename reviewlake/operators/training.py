@@ -294,18 +294,20 @@ def train_and_select(
         .select(*results.columns)
     )
     best = final.where(F.col("is_best")).select("model_name").first()["model_name"]
+    ranking = ev.rank_importance(_importance_frame(spark, models), "model_name")
+    artifacts = []
     for s in specs:
         own = stored.where(F.col("model_name") == s.name)
-        write_report(
+        artifacts.append((
             ev.confusion_matrix_wide(own, "model_name").drop("model_name"),
             f"{out_dir}/artifacts/{s.name}/confusion_matrix",
-        )
-    ranking = ev.rank_importance(_importance_frame(spark, models), "model_name")
-    for s in specs:
-        write_report(
+        ))
+        artifacts.append((
             ranking.where(F.col("model_name") == s.name).drop("model_name"),
             f"{out_dir}/artifacts/{s.name}/feature_importance",
-        )
+        ))
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda item: write_report(*item), artifacts))
     model_path = f"{out_dir}/models/{registry_name}"
     models[best].write().overwrite().save(model_path)
     log.info("Best model %s saved to %s", best, model_path)
