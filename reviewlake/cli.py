@@ -111,6 +111,8 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--silver", required=True)
     train.add_argument("--out", required=True)
     train.add_argument("--registry-name", default="review_rating_classifier")
+    train.add_argument("--per-category", action="store_true",
+                       help="train and select separately within each product category")
     return p
 
 
@@ -145,9 +147,19 @@ def main(argv: list[str] | None = None) -> int:
         jobs.build_gold(spark, args.silver, args.gold, args.rows_per_file)
     elif args.command == "train":
         silver = read_review_table(spark, args.silver)
-        rows = tr.training_rows(feat.gold_features(silver, keep=["review_id"]))
-        outcome = tm.train_and_select(rows, args.out, registry_name=args.registry_name)
-        outcome.results.show(truncate=False)
+        if args.per_category:
+            gold = feat.gold_features_by_group(
+                silver, "product_category", keep=["review_id", "product_category"]
+            )
+            rows = tr.training_rows(gold, validate=False)
+            tr.check_label_range(rows)
+            grouped = tm.train_per_group(rows, "product_category", args.out)
+            grouped.skipped.show(truncate=False)
+            grouped.results.show(100, truncate=False)
+        else:
+            rows = tr.training_rows(feat.gold_features(silver, keep=["review_id"]))
+            outcome = tm.train_and_select(rows, args.out, registry_name=args.registry_name)
+            outcome.results.show(truncate=False)
     return 0
 
 
