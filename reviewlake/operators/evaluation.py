@@ -2,7 +2,7 @@
 
 Every function takes a table of scored rows with a group column (a run id, or a model name when
 comparing freshly trained models) and works group by group with aggregations, so one call scores
-any number of runs at once and nothing is collected to the driver.
+any number of runs at once and nothing is collected to the Spark driver.
 
 Scored rows carry ``label`` and ``prediction`` (class numbers 0-4 as doubles), and the score
 arrays ``probability`` (may be NULL) and ``raw_prediction``.

@@ -250,7 +250,7 @@ def train_and_select(
     and registry name; ``is_best`` marks the winner), each spec's confusion matrix and importance ranking
     as CSV reports (``artifacts/<spec>/...``), and the best pipeline saved under
     ``models/<registry_name>``. The winner is chosen on the rows it is scored on, so its scores
-    are optimistic. ``parallel`` specs are fitted at once from driver threads; each fit is
+    are optimistic. ``parallel`` specs are fitted at once from Spark driver threads; each fit is
     itself a series of distributed jobs over the cached training rows. ``fitted`` may hold
     pipelines of some specs already fitted on the same training side; they are not fitted again.
     """
@@ -350,7 +350,7 @@ def train_per_group(
     missing classes, in the ``skipped`` output (also written below ``out_dir``). Each remaining
     group gets one result row per spec and exactly one ``is_best`` row; its best pipeline is saved
     under ``models/<index>-<spec>``. Up to ``parallel`` (group, spec) fits run at once from driver
-    threads; the group values are read to the driver, so ``group`` should have few values (such
+    threads; the group values are read to the Spark driver, so ``group`` should have few values (such
     as product category).
     """
     spark = rows.sparkSession

@@ -233,7 +233,7 @@ def publish_tsv(
     Member names are each file's header names verbatim. The message headers carry the line's
     file and line number. Each skipped line (wrong field count) is logged with its file, line
     number and field count by the executor that reads it, and written to ``skipped_path`` when
-    given; the driver logs the number of skipped lines per file.
+    given; the Spark driver logs the number of skipped lines per file.
     """
     rejects = tsv.rejected_lines(lines)
 
