@@ -180,6 +180,11 @@ def _fit_all(
         return {name: f.result() for name, f in futures.items()}
 
 
+def importance_frame(spark: SparkSession, models: dict[str, PipelineModel]) -> DataFrame:
+    """``(model_name, feature, feature_order, importance)`` of fitted pipelines, by family rule."""
+    return _importance_frame(spark, models)
+
+
 def _importance_frame(spark: SparkSession, models: dict[str, PipelineModel]) -> DataFrame:
     rows = [
         (name, feature, order, importance)

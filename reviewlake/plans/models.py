@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from reviewlake.operators import evaluation as ev
 from reviewlake.operators import features as feat
 from reviewlake.operators import training as tm
 from reviewlake.operators import training_rows as tr
@@ -135,3 +136,25 @@ def saved_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.transform(rows).select(
         "review_id", "label", F.col("prediction").cast("double").alias("prediction")
     )
+
+
+def trained_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of each feature in each of the five fitted specs, ranked within each spec.
+
+    Trees and ensembles report their feature importances, the multinomial logistic regression
+    its mean absolute coefficient over classes, naive Bayes the spread of its log-probabilities
+    over classes, and one-versus-rest the mean over its sub-models.
+    """
+    outcome = _train(spark, tables_dir)
+    order = {spec.name: spec.order for spec in tm.MODEL_SPECS}
+    importance = tm.importance_frame(spark, outcome.models)
+    ranked = ev.rank_importance(importance, "model_name")
+    specs = spark.createDataFrame(list(order.items()), "model_name string, spec_order int")
+    return (
+        importance.join(ranked.drop("importance"), ["model_name", "feature"])
+        .join(specs, "model_name")
+        .select(
+            "model_name", "spec_order", "feature", "feature_order", "importance",
+            "normalized_importance", "rank",
+        )
+    )

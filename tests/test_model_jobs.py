@@ -60,3 +60,18 @@ def test_selection_agrees_with_stored_predictions(spark, tables):
     reloaded = models.saved_model_scoring(spark, tables)
     assert reloaded.count() == features.training_rows(spark, tables).count()
     assert reloaded.where(F.col("prediction").isNull()).count() == 0
+
+
+def test_trained_feature_importance(spark, tables):
+    rows = models.trained_feature_importance(spark, tables).collect()
+    assert len(rows) == 25
+    by_model = {}
+    for r in rows:
+        by_model.setdefault(r.model_name, []).append(r)
+    assert set(by_model) == {"logistic_regression", "decision_tree", "random_forest",
+                             "gbt_one_vs_rest", "naive_bayes"}
+    for name, items in by_model.items():
+        assert sorted(r.rank for r in items) == [1, 2, 3, 4, 5]
+        assert all(r.importance >= 0 for r in items)
+        top = min(items, key=lambda r: r.rank)
+        assert top.importance == max(r.importance for r in items)
