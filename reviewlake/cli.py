@@ -86,7 +86,12 @@ def _parser() -> argparse.ArgumentParser:
     ing.add_argument("--topic", default=jobs.REVIEW_TOPIC)
     ing.add_argument("--bootstrap-servers")
     ing.add_argument("--path", help="record files to stream without Kafka (folder or pattern)")
-    ing.add_argument("--starting-offsets", default="earliest")
+    ing.add_argument("--starting-offsets", default="earliest",
+                     help="where a new query starts; 'latest' skips records already on the topic")
+    ing.add_argument("--max-offsets-per-trigger", type=int,
+                     help="upper bound on records per micro-batch when catching up")
+    ing.add_argument("--max-files-per-trigger", type=int,
+                     help="upper bound on record files per micro-batch without Kafka")
     ing.add_argument("--silver", required=True)
     ing.add_argument("--checkpoints", required=True)
     ing.add_argument("--trigger", default="10 seconds",
@@ -133,9 +138,11 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "ingest":
         if args.bootstrap_servers:
             messages = read_topic_stream(spark, args.topic, bootstrap_servers=args.bootstrap_servers,
-                                         starting_offsets=args.starting_offsets)
+                                         starting_offsets=args.starting_offsets,
+                                         max_offsets_per_trigger=args.max_offsets_per_trigger)
         else:
-            messages = read_topic_stream(spark, args.topic, path=args.path)
+            messages = read_topic_stream(spark, args.topic, path=args.path,
+                                         max_files_per_trigger=args.max_files_per_trigger)
         queries = stream_ingest.start_ingest(messages, args.silver, args.checkpoints,
                                              args.counts_name, args.trigger)
         stream_ingest.await_all(queries)
