@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from reviewlake.functions.dates import strict_date
 from reviewlake.functions.numbers import lenient_int
 from reviewlake.functions.text import char_length
-from reviewlake.schema import INTEGER_FIELDS, RAW_FIELDS, RAW_SCHEMA, REQUIRED_FIELDS
-from reviewlake.sources.messages import is_json_object, payload_text
+from reviewlake.schema import INTEGER_FIELDS, RAW_FIELDS, REQUIRED_FIELDS
+from reviewlake.sources.messages import parse_payloads
 
 
 def drop_incomplete(decoded: DataFrame) -> DataFrame:
@@ -55,19 +55,9 @@ def reconcile(messages: DataFrame, value: str = "value") -> DataFrame:
     Among the rows written to silver it also counts NULL ratings, NULL votes and NULL dates after
     conversion. One output row; ``messages = not_object + incomplete + silver_rows``.
     """
-    text = payload_text(value)
-    parsed = messages.select(
-        F.inline(
-            F.array(
-                F.struct(
-                    is_json_object(text).alias("is_object"),
-                    F.from_json(text, RAW_SCHEMA).alias("_review"),
-                )
-            )
-        )
-    )
+    parsed, object_test = parse_payloads(messages, value)
     fields = parsed.select(
-        "is_object", *[F.col("_review").getField(f).alias(f) for f in RAW_FIELDS]
+        object_test.alias("is_object"), *[F.col("_review").getField(f).alias(f) for f in RAW_FIELDS]
     )
     is_object = F.col("is_object")
     complete = is_object

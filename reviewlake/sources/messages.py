@@ -13,6 +13,7 @@ import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlake.schema import MESSAGE_SCHEMA, RAW_FIELDS, RAW_SCHEMA
 
@@ -25,10 +26,46 @@ def payload_text(value: str | Column = "value") -> Column:
     return c.cast("string")
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is a JSON object; false for malformed or cut-off JSON, arrays,
-    ``null``, empty text and NULL."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+# Name of the field that receives the text of a payload the JSON parser cannot read.
+CORRUPT_FIELD = "_corrupt_payload"
+
+_PARSE_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
+
+# A JSON object, after optional JSON white space, starts with '{'.
+_OBJECT_START = r"^[ \t\n\r]*\{"
+
+
+def parse_payloads(
+    messages: DataFrame, value: str = "value", keep: tuple[str, ...] = ()
+) -> tuple[DataFrame, Column]:
+    """Parse every payload once; return the parsed rows and a column telling JSON objects apart.
+
+    The rows hold the ``keep`` columns, ``_review`` (the fifteen fields plus the corrupt-payload
+    marker) and ``_brace`` (the payload starts with '{'). The payload is parsed inside a one-row
+    generator: Catalyst never copies a generator's output into the filters and projections above
+    it, so steps such as dropping incomplete rows read the parsed struct instead of parsing the
+    payload again for every field they test. The returned column is true exactly for payloads
+    that are JSON objects; malformed or cut-off JSON, arrays, ``null``, empty text and NULL give
+    false.
+    """
+    text = payload_text(value)
+    parsed = messages.select(
+        *keep,
+        F.inline(
+            F.array(
+                F.struct(
+                    F.from_json(
+                        text, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_FIELD}
+                    ).alias("_review"),
+                    text.rlike(_OBJECT_START).alias("_brace"),
+                )
+            )
+        ),
+    )
+    is_object = F.coalesce(
+        F.col("_brace") & F.col("_review").getField(CORRUPT_FIELD).isNull(), F.lit(False)
+    )
+    return parsed, is_object
 
 
 def decode_reviews(
@@ -39,16 +76,12 @@ def decode_reviews(
     A string member gives its text unchanged and a number member its JSON text ('5'); a null or
     absent member gives NULL; other members are ignored and names match exactly. When the payload
     is not a JSON object every field is NULL. One row per message, repeated payloads included,
-    with the ``keep`` columns in front.
-
-    The payload is parsed once, inside a one-row generator. Catalyst never copies a generator's
-    output into filters or projections below it, so later steps such as dropping incomplete rows
-    read the parsed struct instead of parsing the payload again for every field they test.
+    with the ``keep`` columns in front. Each payload is parsed once (see ``parse_payloads``).
     """
-    text = payload_text(value)
-    review = F.when(is_json_object(text), F.from_json(text, RAW_SCHEMA)).alias("_review")
-    parsed = messages.select(*keep, F.inline(F.array(F.struct(review))))
-    return parsed.select(*keep, *[F.col("_review").getField(f).alias(f) for f in RAW_FIELDS])
+    parsed, is_object = parse_payloads(messages, value, keep)
+    return parsed.select(
+        *keep, *[F.when(is_object, F.col("_review").getField(f)).alias(f) for f in RAW_FIELDS]
+    )
 
 
 def read_topic(

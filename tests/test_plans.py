@@ -51,7 +51,7 @@ def test_top_k_does_not_sort_everything(spark):
 def test_messages_are_parsed_once(spark):
     plan = _plan(ingest.silver_clean(spark, data_dir("sf0.01")))
     assert plan.count("from_json(") == 1
-    assert plan.count("jsonObjectKeys") == 1
+    assert "jsonObjectKeys" not in plan
 
 
 def test_confusion_matrix_needs_no_join(spark):
