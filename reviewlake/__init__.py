@@ -12,6 +12,8 @@ Layout:
 - ``operators``: DataFrame-to-DataFrame steps (cleaning, reports, features, evaluation, training).
 - ``streaming``: the Structured Streaming ingest and live counts.
 - ``plans``: ready-made jobs that read a folder of tables and return a result DataFrame.
+- ``cli``: the command line (``python -m reviewlake``) for publishing, streaming ingest, backfill,
+  reports, gold, training and any named job.
 """
 
 __version__ = "0.1.0"
