@@ -19,8 +19,8 @@ from reviewlake.operators import reports
 from reviewlake.plans import features as _features
 from reviewlake.plans import ingest as _ingest
 from reviewlake.plans import silver_reports as _reports
-from reviewlake.schema import RAW_FIELDS
-from reviewlake.session import path_exists, require_rows, scratch_path
+from reviewlake.schema import GOLD_FIELDS, RAW_FIELDS
+from reviewlake.session import path_exists, remove_own_folder, require_rows, scratch_path
 from reviewlake.sources import tsv
 from reviewlake.sources.messages import header_value, publish, read_topic
 from reviewlake.sources.reports import read_report, write_report
@@ -128,9 +128,21 @@ def build_gold(
     """Load silver (Delta or Parquet), derive the features and overwrite the gold table.
 
     Raises ``ValueError`` on an empty silver table. Returns the gold table as read back.
+
+    Review bodies are the bulk of silver, and the long-review flag needs the mean word count of
+    the whole table before any row can be flagged. So the four row-wise features (and the rating)
+    are computed in one pass over the bodies into a narrow staging table below the shared
+    checkpoint folder; the mean and the flag are then taken from that table, and the staging
+    table is removed once gold is written.
     """
     silver = require_rows(read_review_table(spark, silver_path), silver_path)
-    write_capped_parquet(feat.gold_features(silver), gold_path, rows_per_file, partitions)
+    staging = scratch_path(spark, "gold-staging")
+    feat.row_features(silver).write.parquet(staging)
+    try:
+        gold = feat.add_long_review_flag(spark.read.parquet(staging)).select(*GOLD_FIELDS)
+        write_capped_parquet(gold, gold_path, rows_per_file, partitions)
+    finally:
+        remove_own_folder(spark, staging)
     return spark.read.parquet(gold_path)
 
 
