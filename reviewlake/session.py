@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,22 +11,15 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared folder the cluster names in ``spark.checkpoint.dir``.
+    """Return the shared folder the session names in ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at storage every executor can reach, so intermediate
-    tables and stream progress written below it survive the loss of an executor; a cluster
-    session without it is refused rather than given a folder on one machine. Only a local-mode
-    session without the setting (a laptop, a test) gets a private folder, recorded in the session
-    so later calls agree on it.
+    The setting points at storage that every executor can reach, so intermediate tables and
+    stream progress written below it survive the loss of an executor. A session without it is
+    refused: a folder on one machine would not be seen by the others.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError(
-                f"Set {_CHECKPOINT_KEY} to a folder on storage shared by all executors."
-            )
-        root = tempfile.mkdtemp(prefix="reviewlake-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
+        raise ValueError(f"Set {_CHECKPOINT_KEY} to a folder on storage shared by all executors.")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
