@@ -1,7 +1,9 @@
-"""Connected components of a large sparse graph, by spreading the smallest label."""
+"""Connected components of a large sparse graph, by contracting it round by round."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,34 +13,35 @@ from reviewlake.llm.tables import Workspace
 def connected_components(workspace: Workspace, edges: DataFrame) -> DataFrame:
     """Return ``(node, component)`` for every node of ``edges`` (``src``, ``dst``: numbers).
 
-    ``component`` is the smallest node in it. In each round a node takes the smallest label among
-    its neighbours and also the label of its own label, which halves long chains. Labels are
-    stored after each round, so joins read plain tables and Spark can split a hub's edges over
-    several tasks. The rounds end when no label has fallen.
+    ``component`` is one of its nodes. In each round every node joins the one that comes first
+    in a new random order among itself and its neighbours, and edges within the joined nodes
+    vanish. That leaves a fraction of the graph, so the rounds grow with the logarithm of its
+    size. Each round is stored, and a hub's edges are joined from plain tables, which lets Spark
+    split them over several tasks.
     """
-    both = edges.union(edges.select("dst", "src")).where("src != dst").distinct()
-    links = workspace.save(both, "links")
-    first = links.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("component"))
-    labels = workspace.save(first.withColumn("component", F.least("node", "component")), "labels-0")
-    total, rounds = None, 0
-    while total != (total := _sum_of_labels(labels)):
-        source = labels.select(F.col("node").alias("src"), "component")
-        further = labels.select(F.col("node").alias("src"), F.col("component").alias("further"))
-        offers = (
-            links.join(source, "src").select(F.col("dst").alias("node"), "component")
-            .union(labels)
-            .union(
-                labels.join(further, labels["component"] == further["src"])
-                .select("node", F.col("further").alias("component"))
-            )
+    edges = workspace.save(edges.where("src != dst").distinct(), "edges-0")
+    steps: list[DataFrame] = []
+    while not edges.isEmpty():
+        turn = len(steps) + 1
+        pairs = edges.union(edges.select("dst", "src"))
+        drawn = F.struct(F.xxhash64(F.lit(turn), "dst").alias("draw"), F.col("dst").alias("node"))
+        own = F.struct(F.xxhash64(F.lit(turn), "src").alias("draw"), F.col("src").alias("node"))
+        first = pairs.groupBy("src").agg(F.min(drawn).alias("first"))
+        joined = workspace.save(first.select(F.col("src").alias("node"), F.least("first", own)["node"].alias("joins")), f"joined-{turn}")
+        steps.append(joined)
+        left = joined.select(F.col("node").alias("src"), F.col("joins").alias("new_src"))
+        right = joined.select(F.col("node").alias("dst"), F.col("joins").alias("new_dst"))
+        contracted = edges.join(left, "src").join(right, "dst").select(
+            F.least("new_src", "new_dst").alias("src"), F.greatest("new_src", "new_dst").alias("dst")
         )
-        rounds += 1
-        labels = workspace.save(offers.groupBy("node").agg(F.min("component").alias("component")), f"labels-{rounds}")
-        workspace.drop(f"labels-{rounds - 1}")
-    workspace.drop("links")
-    return labels
+        edges = workspace.save(contracted.where("src != dst").distinct(), f"edges-{turn}")
+        workspace.drop(f"edges-{turn - 1}")
 
+    def follow(found: DataFrame, step: DataFrame) -> DataFrame:
+        later = step.select(F.col("node").alias("component"), "joins")
+        return found.join(later, "component", "left").select("node", F.coalesce("joins", "component").alias("component"))
 
-def _sum_of_labels(labels: DataFrame):
-    """Labels only ever fall, so an unchanged sum means that none has changed."""
-    return labels.agg(F.sum(F.col("component").cast("decimal(20,0)"))).first()[0]
+    nodes = edges.select(F.col("src").alias("node"), F.col("dst").alias("component"))  # empty by now
+    if steps:
+        nodes = reduce(follow, steps[1:], steps[0].select("node", F.col("joins").alias("component")))
+    return workspace.save(nodes, "components")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlake.llm.tables import Workspace
-from reviewlake.llm.words import word_hashes
+from reviewlake.llm.words import bounded_batches, word_hashes
 
 WINDOW = 10  # consecutive words that make a passage
 SLOP = 2  # words by which a term may be out of place in a near match
@@ -50,7 +50,7 @@ def build_index(workspace: Workspace, docs: DataFrame, key: str, text: str = "te
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 33
-        for batch in batches:
+        for batch in bounded_batches(batches, 1):
             words, firsts = word_hashes(batch.column(1))
             order = np.argsort(words, kind="stable")
             ranked = words[order]

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from reviewlake.llm.components import connected_components
 from reviewlake.llm.tables import Workspace
-from reviewlake.llm.words import mix, ngram_hashes, word_hashes
+from reviewlake.llm.words import bounded_batches, mix, ngram_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -79,7 +79,7 @@ def _sketch(docs: DataFrame, key: str, text: str, depth: int) -> DataFrame:
     )
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded_batches(batches, 2):
             grams, firsts = ngram_hashes(*word_hashes(batch.column(2)), SHINGLE_WORDS, short=True)
             nodes = trie_nodes(grams, firsts, TREES, depth)
             bounds = np.concatenate([[0], np.cumsum((np.diff(firsts) > 0) * TREES)]).astype(np.int32)
@@ -93,8 +93,10 @@ def _shingles(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by its set of n-grams, packed as sorted 64-bit numbers."""
     schema = T.StructType([*texts.drop("text").schema.fields, T.StructField("grams", T.BinaryType())])
 
+    at = texts.columns.index("text")
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded_batches(batches, at):
             grams, firsts = ngram_hashes(*word_hashes(batch.column("text")), SHINGLE_WORDS, short=True)
             sets = [np.unique(grams[a:b]).tobytes() for a, b in zip(firsts[:-1], firsts[1:])]
             columns = [batch.column(name) for name in schema.fieldNames()[:-1]]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewlake.llm.words import mix, span_hashes, text_bytes
+from reviewlake.llm.words import bounded_batches, mix, span_hashes, text_bytes
 
 LETTERS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
 TRIGGER_BYTES = 7  # the context that decides whether a piece ends
@@ -61,7 +61,7 @@ def add_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     schema = T.StructType([*df.schema.fields, *(T.StructField(new, T.StringType()) for new in columns.values())])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded_batches(batches, names.index(next(iter(columns)))):
             added = []
             for text in columns:
                 data, bounds = text_bytes(batch.column(names.index(text)))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewlake.llm.words import mix, word_hashes
+from reviewlake.llm.words import bounded_batches, mix, word_hashes
 
 FEATURE_BITS = 20
 SAMPLE_ROWS = 40_000  # labelled texts to learn from, at most (about)
@@ -24,7 +24,6 @@ MIN_TEXTS = 5  # a feature of fewer texts in a task is left out there
 EPOCHS = 4
 ALPHA, BETA, L1 = 3.0, 1.0, 6.0
 BIAS = 0  # this feature is in every text
-_SLICE = 1 << 20  # words whose features are looked up at a time
 
 
 def text_features(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,19 +111,13 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], text: str = "te
     def add_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(1 << FEATURE_BITS)
         table[features] = weights
-        for batch in batches:
+        for batch in bounded_batches(batches, names.index(text)):
             words, bounds = word_hashes(batch.column(names.index(text)))
-            total = np.full(batch.num_rows, table[BIAS])
-            first = 0
-            while first < batch.num_rows:
-                last = max(int(np.searchsorted(bounds, bounds[first] + _SLICE, side="right")) - 1, first + 1)
-                at, owner = text_features(words[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first])
-                known = table[at] != 0
-                once = np.unique(owner[known] << FEATURE_BITS | at[known])
-                total[first:last] += np.bincount(
-                    once >> FEATURE_BITS, table[once & ((1 << FEATURE_BITS) - 1)], minlength=last - first
-                )
-                first = last
+            at, owner = text_features(words, bounds)
+            known = table[at] != 0
+            once = np.unique(owner[known] << FEATURE_BITS | at[known])
+            weight = table[once & ((1 << FEATURE_BITS) - 1)]
+            total = table[BIAS] + np.bincount(once >> FEATURE_BITS, weight, minlength=batch.num_rows)
             chance = 1 / (1 + np.exp(-np.clip(total, -35, 35)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chance)], names=schema.fieldNames())
 
