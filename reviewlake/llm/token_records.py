@@ -23,12 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlake.llm.checksums import crc32c, masked
-from reviewlake.llm.tokens import wordwise_tokenizer
+from reviewlake.llm.tokens import WordwiseTokenizer
+from reviewlake.llm.words import bounded_batches
 from reviewlake.session import scratch_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 _FRAME = 16  # bytes around a payload
+_READ_ROWS = 500  # records held at a time while reading
 
 
 def write_records(
@@ -54,7 +56,7 @@ def write_records(
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = wordwise_tokenizer(definition)
+        tokenizer = WordwiseTokenizer(definition)
         width = np.dtype(tokenizer.id_type).itemsize
         number = TaskContext.get().partitionId()
         store, base = fs.FileSystem.from_uri(folder)
@@ -63,7 +65,7 @@ def write_records(
         unfinished = f"{base}/{name}.{uuid.uuid4().hex}"
         offset = start = 0
         with store.open_output_stream(unfinished) as out:
-            for batch in batches:
+            for batch in bounded_batches(batches, 1):
                 ids, bounds = tokenizer.encode(batch.column(1))
                 ids = np.insert(ids, bounds[1:], end_id)
                 bounds = bounds + np.arange(len(bounds))
@@ -117,7 +119,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(folder)
         name, source = None, None
-        for batch in batches:
+        for batch in (b.slice(low, _READ_ROWS) for b in batches for low in range(0, b.num_rows, _READ_ROWS)):
             frames = []
             for file, offset, size in zip(*(batch.column(c).to_pylist() for c in ("file", "offset", "size"))):
                 if file != name:

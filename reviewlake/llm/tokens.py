@@ -5,14 +5,12 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_CACHED_WORDS = 1_000_000
-_SLICE_BYTES = 1 << 25
+_CACHED_WORDS = 400_000
 _JOINED = 4096  # words encoded in one call
 _MARKS = ".,;:!?()[]{}#%&*$|/+=_-"
 
@@ -24,7 +22,7 @@ class WordwiseTokenizer:
     marks on their own, ignore case and mark word ends. The ids of a text are then those of its
     words in a row, and a word's ids those of its letters and of the marks behind them.
     ``definition`` is the tokenizer's JSON text, so executors need no access to the file. Encoded
-    words are kept for later texts of the same worker, up to a fixed number.
+    words are kept for later texts, up to a fixed number.
     """
 
     def __init__(self, definition: str):
@@ -81,23 +79,17 @@ class WordwiseTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's ids start (one entry more). Null is empty."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        reach = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))])
-        found, sizes, low = [np.zeros(0, self.id_type)], [np.zeros(0, np.int64)], 0
-        while low < len(texts):
-            high = max(int(np.searchsorted(reach, reach[low] + _SLICE_BYTES, side="right")) - 1, low + 1)
-            words = pc.split_pattern(pc.replace_substring(texts.slice(low, high - low), "\n", " "), " ")
-            coded = words.flatten().dictionary_encode()
-            parts = [part for word in coded.dictionary.to_pylist() for part in _letters_and_marks(word)]
-            self._learn(set(parts))
-            slots = np.fromiter(map(self._slots.__getitem__, parts), np.int64, len(parts))
-            slots = slots.reshape(-1, 2)[coded.indices.to_numpy()].ravel()
-            starts = self._ends[slots]
-            counts = self._ends[slots + 1] - starts
-            before = np.concatenate([[0], np.cumsum(counts)])
-            found.append(self._ids[np.repeat(starts - before[:-1], counts) + np.arange(before[-1])])
-            sizes.append(np.diff(before[2 * (words.offsets.to_numpy() - words.offsets[0].as_py())]))
-            low = high
-        return np.concatenate(found), np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        parts = [part for word in coded.dictionary.to_pylist() for part in _letters_and_marks(word)]
+        self._learn(set(parts))
+        slots = np.fromiter(map(self._slots.__getitem__, parts), np.int64, len(parts))
+        slots = slots.reshape(-1, 2)[coded.indices.to_numpy()].ravel()
+        starts = self._ends[slots]
+        counts = self._ends[slots + 1] - starts
+        before = np.concatenate([[0], np.cumsum(counts)])
+        ids = self._ids[np.repeat(starts - before[:-1], counts) + np.arange(before[-1])]
+        return ids, before[2 * (words.offsets.to_numpy() - words.offsets[0].as_py())]
 
 
 def _letters_and_marks(word: str) -> tuple[str, str]:
@@ -106,9 +98,3 @@ def _letters_and_marks(word: str) -> tuple[str, str]:
     if not stem or not stem[-1].isalpha():
         return word, ""
     return stem.lower() if stem.isascii() else stem, word[len(stem) :]
-
-
-@lru_cache(maxsize=1)
-def wordwise_tokenizer(definition: str) -> WordwiseTokenizer:
-    """The tokenizer of this worker process, loaded once for all its tasks."""
-    return WordwiseTokenizer(definition)

@@ -39,15 +39,20 @@ def text_features(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
     return np.maximum(hashed.astype(np.int64), BIAS + 1), np.concatenate(owners)
 
 
-def fit_ftrl(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Learn from the texts one by one, ``EPOCHS`` times over; returns features and weights."""
-    words, bounds = word_hashes(texts)
+def fit_ftrl(texts: pa.Table, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Learn from the texts (a table of one column) one by one, ``EPOCHS`` times over.
+
+    Returns the features that have a weight, and the weights.
+    """
     rows = []
-    for low, high in zip(bounds[:-1], bounds[1:]):
-        features, _ = text_features(words[low:high], np.array([0, high - low]))
-        rows.append(np.append(np.unique(features), BIAS))
-    common = np.bincount(np.concatenate(rows), minlength=1 << FEATURE_BITS) >= MIN_TEXTS
-    rows = [at[common[at]] for at in rows]
+    spread = np.zeros(1 << FEATURE_BITS, np.int32)  # in how many texts a feature is
+    for batch in bounded_batches(texts.to_batches(), 0):
+        words, bounds = word_hashes(batch.column(0))
+        for low, high in zip(bounds[:-1], bounds[1:]):
+            features, _ = text_features(words[low:high], np.array([0, high - low]))
+            rows.append(np.append(np.unique(features), BIAS).astype(np.int32))
+            spread[rows[-1]] += 1
+    rows = [at[spread[at] >= MIN_TEXTS] for at in rows]
     z, n = np.zeros(1 << FEATURE_BITS), np.zeros(1 << FEATURE_BITS)
 
     def weights(at):
@@ -84,7 +89,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str, label: str, text: str =
 
     def fit(table: pa.Table) -> pa.Table:
         table = table.sort_by("place")
-        features, weights = fit_ftrl(table["text"], table["label"].to_numpy())
+        features, weights = fit_ftrl(table.select(["text"]), table["label"].to_numpy())
         return pa.table({"feature": features, "weight": weights})
 
     fitted = (
