@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import posixpath
 import uuid
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,13 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlake.llm.checksums import crc32c, masked
-from reviewlake.llm.tokens import WordwiseTokenizer
+from reviewlake.llm.tokens import wordwise_tokenizer
 from reviewlake.llm.words import bounded_batches
 from reviewlake.session import scratch_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 _FRAME = 16  # bytes around a payload
+_TEXT_BYTES = 1 << 24  # text encoded at a time
 _READ_ROWS = 500  # records held at a time while reading
 
 
@@ -56,7 +56,7 @@ def write_records(
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordwiseTokenizer(definition)
+        tokenizer = wordwise_tokenizer(definition)
         width = np.dtype(tokenizer.id_type).itemsize
         number = TaskContext.get().partitionId()
         store, base = fs.FileSystem.from_uri(folder)
@@ -65,7 +65,7 @@ def write_records(
         unfinished = f"{base}/{name}.{uuid.uuid4().hex}"
         offset = start = 0
         with store.open_output_stream(unfinished) as out:
-            for batch in bounded_batches(batches, 1):
+            for batch in bounded_batches(batches, 1, _TEXT_BYTES):
                 ids, bounds = tokenizer.encode(batch.column(1))
                 ids = np.insert(ids, bounds[1:], end_id)
                 bounds = bounds + np.arange(len(bounds))
@@ -82,6 +82,7 @@ def write_records(
                 offset += int(sizes.sum()) + _FRAME * len(counts)
                 start += int(bounds[-1])
                 yield pa.RecordBatch.from_arrays(columns, names=schema.fieldNames())
+        tokenizer.forget()
         if offset:
             store.move(unfinished, f"{base}/{name}")
         else:
@@ -109,12 +110,12 @@ def _framed(data: np.ndarray, bounds: np.ndarray) -> bytes:
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
-    """Add ``ids``, the token ids read from the files, to the rows of an index.
+    """Add ``ids``, the token ids read from the files as 32-bit numbers, to the rows of an index.
 
     The rows may be any part of the index in any order. Lengths and checksums are verified; a
     damaged record raises ``ValueError``.
     """
-    schema = T.StructType([*index.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))])
+    schema = T.StructType([*index.schema.fields, T.StructField("ids", T.BinaryType())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(folder)
@@ -126,8 +127,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                     name, source = file, store.open_input_file(f"{base}/{file}")
                 frames.append(source.read_at(size + _FRAME, offset))
             ids, bounds = _unframed(frames, batch.column("size").to_numpy(), batch.column("id_bytes").to_numpy())
-            lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=schema.fieldNames())
+            wide = ids.astype("<u4")
+            values = pa.array([wide[low:high].tobytes() for low, high in zip(bounds[:-1], bounds[1:])], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns, values], names=schema.fieldNames())
 
     return index.mapInArrow(read, schema)
 
@@ -173,28 +175,13 @@ def write_token_records(docs: DataFrame) -> DataFrame:
     """
     folder = scratch_path(docs.sparkSession, "token-records")
     index = write_records(docs, folder, "doc_id", read_tokenizer())
-    return _described(read_records(with_global_start(index), folder))
-
-
-def _described(records: DataFrame) -> DataFrame:
-    schema = T.StructType(
-        [
-            T.StructField("doc_id", records.schema["key"].dataType),
-            *(T.StructField(name, T.LongType()) for name in ("start", "n_tokens", "ids_crc32")),
-        ]
+    return read_records(with_global_start(index), folder).select(
+        F.col("key").alias("doc_id"),
+        "start",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("ids")
-            ids = lists.values.to_numpy().astype("<u4")
-            bounds = lists.offsets.to_numpy()
-            sums = [zlib.crc32(ids[low:high].tobytes()) for low, high in zip(bounds[:-1], bounds[1:])]
-            columns = [batch.column("key"), batch.column("start"), pa.array(np.diff(bounds).astype(np.int64)), pa.array(sums, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=schema.fieldNames())
-
-    return records.select("key", "start", "ids").mapInArrow(describe, schema)
-
 
 def token_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents written as token records and read back; see ``write_token_records``."""

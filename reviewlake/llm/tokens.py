@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,9 +45,10 @@ class WordwiseTokenizer:
         vocabulary = self._whole.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Free the words kept so far."""
         self._slots: dict[str, int] = {"": 0}
         self._ids = np.zeros(1 << 16, self.id_type)
         self._ends = np.zeros(2, np.int64)
@@ -64,7 +66,7 @@ class WordwiseTokenizer:
     def _learn(self, words: set[str]) -> None:
         fresh = words - self._slots.keys()
         if len(self._slots) + len(fresh) > _CACHED_WORDS:
-            self._forget()
+            self.forget()
             fresh = words - {""}
         plain = [w for w in fresh if w.isalpha() and w == w.lower() and unicodedata.is_normalized("NFC", w)]
         for low in range(0, len(plain), _JOINED):
@@ -98,3 +100,9 @@ def _letters_and_marks(word: str) -> tuple[str, str]:
     if not stem or not stem[-1].isalpha():
         return word, ""
     return stem.lower() if stem.isascii() else stem, word[len(stem) :]
+
+
+@lru_cache(maxsize=1)
+def wordwise_tokenizer(definition: str) -> WordwiseTokenizer:
+    """The tokenizer of this worker process, loaded once for all its tasks."""
+    return WordwiseTokenizer(definition)

@@ -15,7 +15,6 @@ import pyarrow.compute as pc
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_BATCH_BYTES = 1 << 23
 _SEGMENT = 1 << 18  # bytes hashed at a time, which bounds the 8-byte working arrays
 
 
@@ -54,14 +53,14 @@ _UP = _powers(_BASE, _SEGMENT)
 _DOWN = _powers(_BASE_INVERSE, _SEGMENT)
 
 
-def bounded_batches(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that column number ``text`` holds a few megabytes, or one long text, each."""
+def bounded_batches(batches: Iterator[pa.RecordBatch], text: int, size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that column number ``text`` holds ``size`` bytes, or one longer text, each."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
         reach = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
         low = 0
         while low < batch.num_rows:
-            high = max(int(np.searchsorted(reach, reach[low] + _BATCH_BYTES, side="right")) - 1, low + 1)
+            high = max(int(np.searchsorted(reach, reach[low] + size, side="right")) - 1, low + 1)
             yield batch.slice(low, high - low)
             low = high
 
