@@ -63,6 +63,7 @@ def bounded_batches(batches: Iterator[pa.RecordBatch], text: int, size: int = 1
             high = max(int(np.searchsorted(reach, reach[low] + size, side="right")) - 1, low + 1)
             yield batch.slice(low, high - low)
             low = high
+        pa.default_memory_pool().release_unused()  # workers live on, and share the executor's memory
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
