@@ -224,6 +224,7 @@ def clean_documents(workspace: Workspace, docs: DataFrame, items: DataFrame, ite
     index = build_index(workspace, docs.select(F.md5(text).alias("_digest"), text), "_digest", text)
     found = find_passages(index, items, item_key, text, slop=0)
     tainted = workspace.save(found.where(F.size("matches") > 0).select(F.col("key").alias("_digest")).distinct(), "tainted")
+    workspace.drop("index")
     return docs.join(tainted, F.md5(docs[text]) == tainted["_digest"], "left_anti")
 
 

@@ -176,6 +176,7 @@ def similar_documents(workspace: Workspace, docs: DataFrame, key: str, text: str
     meetings = placed.join(heads, "trie_node").where("node != head")
     groups = connected_components(workspace, meetings.select(F.col("node").alias("src"), F.col("head").alias("dst")))
     links = workspace.save(_verified(workspace, docs, key, text, texts, groups), "verified")
+    workspace.drop("sets", "heads")
     joined = connected_components(workspace, links.select(F.col("node").alias("src"), F.col("root").alias("dst")))
     counted = links.groupBy("node").agg(F.sum("links").alias("links"))
     classed = (
@@ -247,7 +248,7 @@ def distinct_documents(workspace: Workspace, docs: DataFrame, key: str, text: st
     chosen = found.groupBy("class_key").agg(F.min(F.struct("key", "digest")).alias("_kept"))
     kept = workspace.save(chosen.select("_kept.key", "_kept.digest"), "kept")
     same = docs[key].eqNullSafe(kept["key"]) & (F.md5(docs[text]) == kept["digest"])
-    repeated = Window.partitionBy("key", "digest").orderBy("key")
+    repeated = Window.partitionBy(kept["key"], kept["digest"]).orderBy(kept["key"])
     columns = [docs[c] for c in docs.columns]
     once = docs.join(kept, same).select(*columns, F.row_number().over(repeated).alias("_nth")).where("_nth = 1")
     return once.drop("_nth").union(docs.where(F.col(text).isNull()))
