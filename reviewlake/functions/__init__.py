@@ -5,13 +5,13 @@ generation and need no Python worker.
 """
 
 from reviewlake.functions.dates import month_label, strict_date
-from reviewlake.functions.flags import helpfulness_ratio, verified_flag
+from reviewlake.functions.flags import verified_flag, vote_share
 from reviewlake.functions.numbers import lenient_int, rounded_mean, rounded_ratio
 from reviewlake.functions.text import char_length, strip_unicode_space, word_count
 
 __all__ = [
     "char_length",
-    "helpfulness_ratio",
+    "vote_share",
     "lenient_int",
     "month_label",
     "rounded_mean",

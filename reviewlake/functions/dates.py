@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A four-digit year, a two-digit month and a two-digit day joined by '-', and nothing else.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c) -> Column:
@@ -15,10 +15,10 @@ def strict_date(c) -> Column:
     """Parse 'yyyy-MM-dd' text naming a real calendar day; anything else gives NULL.
 
     The shape check keeps near misses such as '2015-8-3' or a trailing time out, and
-    ``try_to_date`` turns impossible days such as '2015-02-30' into NULL in every session setting.
+    ``try_cast`` turns impossible days such as '2015-02-30' into NULL in every session setting.
     """
     text = _col(c)
-    return F.when(text.rlike(ISO_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(ISO_DATE_TEXT), text.try_cast("date"))
 
 
 def month_label(c) -> Column:

@@ -8,11 +8,10 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def helpfulness_ratio(helpful="helpful_votes", total="total_votes") -> Column:
-    """helpful / total as a double when total > 0, else 0.0; NULL votes count as 0; not clamped."""
-    h = F.coalesce(_col(helpful).cast("double"), F.lit(0.0))
-    t = F.coalesce(_col(total).cast("double"), F.lit(0.0))
-    return F.when(t > 0, h / t).otherwise(F.lit(0.0))
+def vote_share(part, whole) -> Column:
+    """``part / whole`` where there are votes at all, else 0.0. Missing votes count as none."""
+    share = F.coalesce(_col(part), F.lit(0)) / _col(whole).cast("double")
+    return F.coalesce(F.when(_col(whole) > 0, share), F.lit(0.0))
 
 
 def verified_flag(c="verified_purchase") -> Column:

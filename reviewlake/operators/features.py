@@ -12,29 +12,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.functions.flags import helpfulness_ratio, verified_flag
+from reviewlake.functions.flags import verified_flag, vote_share
 from reviewlake.functions.text import char_length, word_count
 from reviewlake.schema import GOLD_FIELDS
-from reviewlake.session import broadcast_if_small
+from reviewlake.session import broadcast_if_small, store
 
 # At most this many per-group means are broadcast; beyond it the join shuffles.
 MAX_BROADCAST_GROUPS = 100_000
 
 
-def add_word_count(df: DataFrame) -> DataFrame:
-    return df.withColumn("review_word_count", word_count("review_body"))
-
-
-def add_helpfulness_ratio(df: DataFrame) -> DataFrame:
-    return df.withColumn("helpfulness_ratio", helpfulness_ratio("helpful_votes", "total_votes"))
-
-
-def add_headline_length(df: DataFrame) -> DataFrame:
-    return df.withColumn("headline_length", char_length("review_headline", missing_as_zero=True))
-
-
-def add_verified_flag(df: DataFrame) -> DataFrame:
-    return df.withColumn("is_verified", verified_flag("verified_purchase"))
+#: The features that need only their own row, by name.
+ROW_FEATURES = {
+    "review_word_count": lambda: word_count("review_body"),
+    "helpfulness_ratio": lambda: vote_share("helpful_votes", "total_votes"),
+    "headline_length": lambda: char_length("review_headline", missing_as_zero=True),
+    "is_verified": lambda: verified_flag("verified_purchase"),
+}
 
 
 def mean_word_count(df: DataFrame) -> Column:
@@ -58,23 +51,7 @@ def add_long_review_flag(df: DataFrame, threshold: float | Column | None = None)
 
 def row_features(df: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """``star_rating`` and the four features that need only their own row (no long-review flag)."""
-    out = add_word_count(df)
-    out = add_helpfulness_ratio(out)
-    out = add_headline_length(out)
-    out = add_verified_flag(out)
-    return out.select(
-        *keep, "star_rating", "review_word_count", "helpfulness_ratio", "headline_length",
-        "is_verified",
-    )
-
-
-def add_features(df: DataFrame, threshold: float | Column | None = None) -> DataFrame:
-    """All five features added to silver rows."""
-    out = add_word_count(df)
-    out = add_helpfulness_ratio(out)
-    out = add_headline_length(out)
-    out = add_verified_flag(out)
-    return add_long_review_flag(out, threshold)
+    return df.select(*keep, "star_rating", *(make().alias(name) for name, make in ROW_FEATURES.items()))
 
 
 def gold_features(
@@ -84,7 +61,7 @@ def gold_features(
 
     ``keep`` names optional pass-through columns (such as ``review_id``) placed in front.
     """
-    return add_features(silver, threshold).select(*keep, *GOLD_FIELDS)
+    return add_long_review_flag(row_features(silver, keep), threshold).select(*keep, *GOLD_FIELDS)
 
 
 def gold_features_by_group(
@@ -95,15 +72,10 @@ def gold_features_by_group(
     The per-group means form a table with one row per group. It is broadcast back to the rows
     after a row-count check, so a group holding most of the rows causes no skewed shuffle.
     """
-    with_words = add_word_count(silver)
-    means = with_words.groupBy(group).agg(
+    rows = row_features(silver, list(dict.fromkeys([*keep, group])))
+    means = rows.groupBy(F.col(group).alias("_group")).agg(
         F.avg(F.col("review_word_count").cast("double")).alias("_group_mean")
     )
-    means = broadcast_if_small(means, MAX_BROADCAST_GROUPS)
-    joined = with_words.join(means, with_words[group].eqNullSafe(means[group])).drop(means[group])
-    out = add_helpfulness_ratio(joined)
-    out = add_headline_length(out)
-    out = add_verified_flag(out)
-    out = add_long_review_flag(out, F.col("_group_mean"))
-    return out.select(*keep, *GOLD_FIELDS)
-
+    means = broadcast_if_small(store(means, "group-means"), MAX_BROADCAST_GROUPS)
+    joined = rows.join(means, rows[group].eqNullSafe(means["_group"]))
+    return add_long_review_flag(joined, F.col("_group_mean")).select(*keep, *GOLD_FIELDS)

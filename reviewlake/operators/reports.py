@@ -47,7 +47,7 @@ def with_review_month(silver: DataFrame) -> DataFrame:
 
 def distinct_with_null(c: str) -> Column:
     """Number of different values of ``c``, NULL counting as one value when present."""
-    return F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))
+    return F.count_distinct(F.col(c)) + F.coalesce(F.max(F.col(c).isNull().cast("int")), F.lit(0))
 
 
 def summary(silver: DataFrame) -> DataFrame:

@@ -21,33 +21,33 @@ def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words in each review body: runs of characters other than ASCII white space."""
-    return feat.add_word_count(_silver(spark, tables_dir)).select(
+    return feat.row_features(_silver(spark, tables_dir), ["review_id"]).select(
         "review_id", "review_word_count"
     )
 
 
 def helpfulness_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Helpful share of each review's votes, 0.0 without a positive vote total."""
-    return feat.add_helpfulness_ratio(_silver(spark, tables_dir)).select(
+    return feat.row_features(_silver(spark, tables_dir), ["review_id"]).select(
         "review_id", "helpfulness_ratio"
     )
 
 
 def headline_length(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Characters in each headline, 0 when missing."""
-    return feat.add_headline_length(_silver(spark, tables_dir)).select(
+    return feat.row_features(_silver(spark, tables_dir), ["review_id"]).select(
         "review_id", "headline_length"
     )
 
 
 def verified_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """1 for reviews from verified purchases, else 0."""
-    return feat.add_verified_flag(_silver(spark, tables_dir)).select("review_id", "is_verified")
+    return feat.row_features(_silver(spark, tables_dir), ["review_id"]).select("review_id", "is_verified")
 
 
 def long_review_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """1 for reviews with more words than the table's mean word count, else 0."""
-    words = feat.add_word_count(_silver(spark, tables_dir))
+    words = feat.row_features(_silver(spark, tables_dir), ["review_id"])
     return feat.add_long_review_flag(words).select(
         "review_id", "review_word_count", "is_long_review"
     )

@@ -25,6 +25,7 @@ from reviewlake.sources import tsv
 from reviewlake.sources.messages import header_value, publish, read_topic
 from reviewlake.sources.reports import read_report, write_report
 from reviewlake.sources.tables import (
+    BACKFILLED,
     GOLD_ROWS_PER_FILE,
     load_table,
     read_review_table,
@@ -56,6 +57,7 @@ EDA_REPORTS = {
 def _display_order(name: str) -> list:
     """Sort order of each report inside its CSV file (display only)."""
     orders = {
+        "missing_values": [F.col("missing_count").desc()],
         "rating_distribution": [F.col("star_rating").asc_nulls_first()],
         "verified_distribution": [F.col("count").desc()],
         "vine_distribution": [F.col("count").desc()],
@@ -301,7 +303,7 @@ def tsv_to_topic(
 def backfill_silver(lines: DataFrame, silver_path: str) -> None:
     """Append TSV reviews to a silver Parquet table, cleaned exactly as topic messages are."""
     parsed = tsv.parse_reviews(lines).select(*RAW_FIELDS)
-    clean.to_silver(parsed).write.mode("append").parquet(silver_path)
+    clean.to_silver(parsed).write.mode("append").parquet(f"{silver_path}/{BACKFILLED}")
 
 
 def tsv_backfill_silver(
@@ -310,7 +312,7 @@ def tsv_backfill_silver(
     """Load the stored TSV lines into a silver table and return that table."""
     silver_path = silver_path or f"{scratch_path(spark, 'backfill')}/silver"
     backfill_silver(load_table(spark, tables_dir, TSV_LINES), silver_path)
-    return spark.read.parquet(silver_path)
+    return read_review_table(spark, silver_path)
 
 
 # DuckDB statements stating the same results over views named after the tables.

@@ -14,7 +14,7 @@ from reviewlake.operators import evaluation as ev
 from reviewlake.operators import features as feat
 from reviewlake.operators import training as tm
 from reviewlake.operators import training_rows as tr
-from reviewlake.session import scratch_path, table_signature
+from reviewlake.session import scratch_path
 from reviewlake.sources.tables import load_table, table_path
 
 SILVER = "review_silver"
@@ -25,29 +25,15 @@ def _training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tr.training_rows(gold)
 
 
-# Models already fitted in this process, by session, silver table signature and spec name. A
-# training round fills it for all five specs; a single-spec job adds its own fit.
-_MODELS: dict[tuple, object] = {}
-
-
-def _dataset_key(spark: SparkSession, tables_dir: str) -> tuple:
-    return (
-        spark.sparkContext.applicationId,
-        table_signature(spark, table_path(tables_dir, SILVER)),
-    )
-
-
 def _fit_and_score(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     split = tr.train_test_split(_training_rows(spark, tables_dir))
-    key = (*_dataset_key(spark, tables_dir), name)
-    if key not in _MODELS:
-        train = split.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            _MODELS[key] = tm.fit(tm.spec_named(name), train)
-        finally:
-            train.unpersist()
-    test = split.where(F.col("split") == "test")
-    return tm.score(_MODELS[key], test).select(
+    train = split.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tr.check_classes(train)
+        model = tm.fit(tm.spec_named(name), train)
+    finally:
+        train.unpersist()
+    return tm.score(model, split.where(F.col("split") == "test")).select(
         "review_id", "label", "raw_prediction", "probability", "prediction"
     )
 
@@ -77,26 +63,8 @@ def naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _fit_and_score(spark, tables_dir, "naive_bayes")
 
 
-# Training rounds already run in this process, by session and silver table signature. The jobs
-# below share one round, so the five specs are fitted once per session and dataset.
-_ROUNDS: dict[tuple, tm.TrainingOutcome] = {}
-
-
-def clear_fitted_models() -> None:
-    """Forget the models and training rounds kept for this process, so the next job refits."""
-    _MODELS.clear()
-    _ROUNDS.clear()
-
-
 def _train(spark: SparkSession, tables_dir: str) -> tm.TrainingOutcome:
-    key = _dataset_key(spark, tables_dir)
-    if key not in _ROUNDS:
-        rows = _training_rows(spark, tables_dir)
-        fitted = {s.name: _MODELS[(*key, s.name)] for s in tm.MODEL_SPECS if (*key, s.name) in _MODELS}
-        _ROUNDS[key] = tm.train_and_select(rows, scratch_path(spark, "training"), fitted=fitted)
-        for name, model in _ROUNDS[key].models.items():
-            _MODELS.setdefault((*key, name), model)
-    return _ROUNDS[key]
+    return tm.train_and_select(_training_rows(spark, tables_dir), scratch_path(spark, "training"))
 
 
 def score_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:

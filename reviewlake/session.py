@@ -72,24 +72,6 @@ def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
     ]
 
 
-def table_signature(spark: SparkSession, path: str) -> tuple:
-    """Path, total size and latest modification time of a stored table (file or folder).
-
-    Two equal signatures mean the stored data has not been rewritten in between.
-    """
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(hadoop_path)
-    size = int(fs.getContentSummary(hadoop_path).getLength())
-    latest = int(status.getModificationTime())
-    if status.isDirectory():
-        files = fs.listFiles(hadoop_path, True)
-        while files.hasNext():
-            latest = max(latest, int(files.next().getModificationTime()))
-    return (str(status.getPath()), size, latest)
-
-
 def store(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as a Parquet table below the shared checkpoint folder and read it back.
 

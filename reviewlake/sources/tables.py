@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlake.session import path_exists
+from reviewlake.session import list_files, path_exists
 
 DELTA_LOG = "_delta_log"
 
+# Backfilled reviews lie in this folder below silver. A stream keeps a list of its own files, and
+# Spark would not read others that lie beside them.
+BACKFILLED = "backfilled"
+
 # Default cap on rows per written gold file.
 GOLD_ROWS_PER_FILE = 200_000
 
@@ -36,7 +40,12 @@ def read_review_table(spark: SparkSession, path: str) -> DataFrame:
     """
     if is_delta_table(spark, path):
         return spark.read.format("delta").load(path)
-    return spark.read.parquet(path)
+    backfilled = f"{path.rstrip('/')}/{BACKFILLED}"
+    if not path_exists(spark, backfilled):
+        return spark.read.parquet(path)
+    rows = spark.read.parquet(backfilled)
+    streamed = any(name.endswith(".parquet") for name, _ in list_files(spark, path))
+    return spark.read.parquet(path).unionByName(rows) if streamed else rows
 
 
 def write_capped_parquet(

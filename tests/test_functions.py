@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions import (
     char_length,
-    helpfulness_ratio,
+    vote_share,
     lenient_int,
     rounded_mean,
     strict_date,
@@ -54,10 +54,10 @@ def test_word_count(session):
     assert _apply(session, values, word_count) == [0, 0, 0, 3, 2, 1, 2, 1, 2]
 
 
-def test_helpfulness_ratio(session):
+def test_vote_share(session):
     rows = [(3, 4), (0, 0), (None, 4), (3, None), (5, 2), (1, -1), (-1, 2)]
     df = session.createDataFrame(rows, "h int, t int")
-    got = [r[0] for r in df.select(helpfulness_ratio("h", "t")).collect()]
+    got = [r[0] for r in df.select(vote_share("h", "t")).collect()]
     assert got == [0.75, 0.0, 0.0, 0.0, 2.5, 0.0, -0.5]
 
 
