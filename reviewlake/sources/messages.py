@@ -26,13 +26,28 @@ def payload_text(value: str | Column = "value") -> Column:
     return c.cast("string")
 
 
-# Name of the field that receives the text of a payload the JSON parser cannot read.
-CORRUPT_FIELD = "_corrupt_payload"
+# A payload is parsed as the first element of an array that ends with a marker object. Text after
+# the payload's own end then shows: it breaks the array, adds elements to it, or cuts the marker off.
+_END_MARKER = "_end_of_payload"
+_PARSE_SCHEMA = T.ArrayType(
+    T.StructType(RAW_SCHEMA.fields + [T.StructField(_END_MARKER, T.StringType())])
+)
+_PARSE_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_PARSE_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
+# Everything up to the next bare number: whole strings and other characters. All repetitions are
+# possessive, so long texts full of escapes neither backtrack nor nest.
+_BEFORE_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+_NUMBER = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=[ \t\r\n]*+[,}\]])"
+_MAY_HAVE_NUMBER = r"[:,\[][ \t\r\n]*+-?+[0-9]"
 
-# A JSON object, after optional JSON white space, starts with '{'.
-_OBJECT_START = r"^[ \t\n\r]*\{"
+
+def quote_numbers(json_text: Column) -> Column:
+    """Put quotes around the bare numbers of a JSON text, so that parsing keeps them as written.
+
+    Numbers inside strings stay as they are, and so does whatever is not a valid number.
+    """
+    quoted = F.regexp_replace(json_text, "(?s)" + _BEFORE_NUMBER + _NUMBER, '$1"$2"')
+    return F.when(json_text.rlike(_MAY_HAVE_NUMBER), quoted).otherwise(json_text)
 
 
 def parse_payloads(
@@ -40,32 +55,24 @@ def parse_payloads(
 ) -> tuple[DataFrame, Column]:
     """Parse every payload once; return the parsed rows and a column telling JSON objects apart.
 
-    The rows hold the ``keep`` columns, ``_review`` (the fifteen fields plus the corrupt-payload
-    marker) and ``_brace`` (the payload starts with '{'). The payload is parsed inside a one-row
-    generator: Catalyst never copies a generator's output into the filters and projections above
-    it, so steps such as dropping incomplete rows read the parsed struct instead of parsing the
-    payload again for every field they test. The returned column is true exactly for payloads
-    that are JSON objects; malformed or cut-off JSON, arrays, ``null``, empty text and NULL give
-    false.
+    The rows hold the ``keep`` columns and ``_review``, the fifteen fields, which is NULL unless
+    the payload is exactly one JSON object. The payload is parsed inside a one-row generator:
+    Catalyst never copies a generator's output into the filters and projections above it, so steps
+    such as dropping incomplete rows read the parsed struct instead of parsing the payload again
+    for every field they test. The returned column is true exactly for payloads that are JSON
+    objects; malformed or cut-off JSON, text after the object, arrays, ``null``, empty text and
+    NULL give false.
     """
-    text = payload_text(value)
+    wrapped = F.concat(
+        F.lit("["), quote_numbers(payload_text(value)), F.lit(f',{{"{_END_MARKER}":""}}]')
+    )
     parsed = messages.select(
         *keep,
-        F.inline(
-            F.array(
-                F.struct(
-                    F.from_json(
-                        text, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_FIELD}
-                    ).alias("_review"),
-                    text.rlike(_OBJECT_START).alias("_brace"),
-                )
-            )
-        ),
-    )
-    is_object = F.coalesce(
-        F.col("_brace") & F.col("_review").getField(CORRUPT_FIELD).isNull(), F.lit(False)
+        F.inline(F.array(F.struct(F.from_json(wrapped, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_parts")))),
     )
-    return parsed, is_object
+    whole = (F.size("_parts") == 2) & F.get("_parts", F.lit(1)).getField(_END_MARKER).isNotNull()
+    review = F.when(whole, F.get("_parts", F.lit(0)))
+    return parsed.select(*keep, review.alias("_review")), F.col("_review").isNotNull()
 
 
 def decode_reviews(
@@ -78,9 +85,9 @@ def decode_reviews(
     is not a JSON object every field is NULL. One row per message, repeated payloads included,
     with the ``keep`` columns in front. Each payload is parsed once (see ``parse_payloads``).
     """
-    parsed, is_object = parse_payloads(messages, value, keep)
+    parsed, _ = parse_payloads(messages, value, keep)
     return parsed.select(
-        *keep, *[F.when(is_object, F.col("_review").getField(f)).alias(f) for f in RAW_FIELDS]
+        *keep, *[F.col("_review").getField(f).alias(f) for f in RAW_FIELDS]
     )
 
 
