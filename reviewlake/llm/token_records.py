@@ -29,7 +29,7 @@ from reviewlake.session import scratch_path
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 _FRAME = 16  # bytes around a payload
-_TEXT_BYTES = 1 << 24  # text encoded at a time
+_TEXT_BYTES = 1 << 22  # text encoded at a time; the working arrays take some 20 times as much
 _READ_ROWS = 500  # records held at a time while reading
 
 
