@@ -111,9 +111,12 @@ def _parser() -> argparse.ArgumentParser:
     gold.add_argument("--silver", required=True)
     gold.add_argument("--gold", required=True)
     gold.add_argument("--rows-per-file", type=int, default=200_000)
+    gold.add_argument("--with-ids", action="store_true", help="keep review ids, which training needs")
 
     train = sub.add_parser("train", help="train and select the rating classifiers")
-    train.add_argument("--silver", required=True)
+    source = train.add_mutually_exclusive_group(required=True)
+    source.add_argument("--silver")
+    source.add_argument("--gold", help="stored gold table with review ids (see gold --with-ids)")
     train.add_argument("--out", required=True)
     train.add_argument("--registry-name", default="review_rating_classifier")
     train.add_argument("--per-category", action="store_true",
@@ -151,10 +154,13 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "reports":
         jobs.write_eda_reports(read_review_table(spark, args.silver), args.out, show=args.show)
     elif args.command == "gold":
-        jobs.build_gold(spark, args.silver, args.gold, args.rows_per_file)
+        jobs.build_gold(spark, args.silver, args.gold, args.rows_per_file,
+                        keep=("review_id",) if args.with_ids else ())
     elif args.command == "train":
-        silver = read_review_table(spark, args.silver)
+        if args.gold and args.per_category:
+            raise SystemExit("Training per category needs --silver.")
         if args.per_category:
+            silver = read_review_table(spark, args.silver)
             gold = feat.gold_features_by_group(
                 silver, "product_category", keep=["review_id", "product_category"]
             )
@@ -164,7 +170,12 @@ def main(argv: list[str] | None = None) -> int:
             grouped.skipped.show(truncate=False)
             grouped.results.show(100, truncate=False)
         else:
-            rows = tr.training_rows(feat.gold_features(silver, keep=["review_id"]))
+            gold = (
+                spark.read.parquet(args.gold)
+                if args.gold
+                else feat.gold_features(read_review_table(spark, args.silver), keep=["review_id"])
+            )
+            rows = tr.training_rows(gold)
             outcome = tm.train_and_select(rows, args.out, registry_name=args.registry_name)
             outcome.results.show(truncate=False)
     return 0

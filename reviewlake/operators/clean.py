@@ -16,6 +16,9 @@ from reviewlake.functions.text import char_length
 from reviewlake.schema import INTEGER_FIELDS, RAW_FIELDS, REQUIRED_FIELDS
 from reviewlake.sources.messages import parse_payloads
 
+# Order in which the missing fields of a rejected message are named.
+_REJECT_ORDER = ("review_id", "product_id", "star_rating", "review_body")
+
 
 def drop_incomplete(decoded: DataFrame) -> DataFrame:
     """Keep rows whose review id, product, rating and body are all present (not NULL).
@@ -49,6 +52,26 @@ def to_silver(decoded: DataFrame) -> DataFrame:
     return drop_incomplete(decoded).select(*typed_columns())
 
 
+def rejected_messages(messages: DataFrame) -> DataFrame:
+    """Messages that give no silver row, with the reason and the untouched payload.
+
+    ``reason`` is 'not_object' when the payload is not one JSON object, else 'incomplete';
+    ``missing_fields`` names the required fields that are NULL, in fixed order. Blank text is
+    present, and values that do not convert are no reason to reject. Repeated messages each count.
+    """
+    parsed, is_object = parse_payloads(messages, keep=("partition", "offset", "value"))
+    missing = F.array_compact(
+        F.array(*[F.when(F.col("_review").getField(f).isNull(), F.lit(f)) for f in _REJECT_ORDER])
+    )
+    return parsed.select(
+        "partition",
+        "offset",
+        F.when(is_object, "incomplete").otherwise("not_object").alias("reason"),
+        missing.alias("missing_fields"),
+        "value",
+    ).where(F.size("missing_fields") > 0)
+
+
 def reconcile(messages: DataFrame, value: str = "value") -> DataFrame:
     """Account for every message in one pass: not an object, incomplete, or written to silver.
 

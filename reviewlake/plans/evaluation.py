@@ -6,7 +6,10 @@ Reads ``training_runs``, ``holdout_predictions`` (scored hold-out rows of each r
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlake.operators import evaluation as ev
 from reviewlake.session import scratch_path
@@ -74,13 +77,16 @@ def model_leaderboard(
 ) -> DataFrame:
     """One record per finished run, appended to a results table and read back from it.
 
+    Records carry a round id, so a table that is used again still returns this round only.
+
     ``results_path`` names the results table; by default a new one below the session's
     checkpoint folder is used.
     """
     path = results_path or scratch_path(spark, "leaderboard")
     board = _leaderboard(spark, tables_dir)
-    board.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    round_id = uuid.uuid4().hex
+    board.withColumn("round_id", F.lit(round_id)).write.mode("append").parquet(path)
+    return spark.read.parquet(path).where(F.col("round_id") == round_id).drop("round_id")
 
 
 def best_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -126,10 +126,12 @@ def build_gold(
     gold_path: str,
     rows_per_file: int = GOLD_ROWS_PER_FILE,
     partitions: int | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Load silver (Delta or Parquet), derive the features and overwrite the gold table.
 
-    Raises ``ValueError`` on an empty silver table. Returns the gold table as read back.
+    Raises ``ValueError`` on an empty silver table. Returns the gold table as read back. ``keep``
+    names silver columns to store in front of the features; training needs ``review_id``.
 
     Review bodies are the bulk of silver, and the long-review flag needs the mean word count of
     the whole table before any row can be flagged. So the four row-wise features (and the rating)
@@ -139,9 +141,9 @@ def build_gold(
     """
     silver = require_rows(read_review_table(spark, silver_path), silver_path)
     staging = scratch_path(spark, "gold-staging")
-    feat.row_features(silver).write.parquet(staging)
+    feat.row_features(silver, keep).write.parquet(staging)
     try:
-        gold = feat.add_long_review_flag(spark.read.parquet(staging)).select(*GOLD_FIELDS)
+        gold = feat.add_long_review_flag(spark.read.parquet(staging)).select(*keep, *GOLD_FIELDS)
         write_capped_parquet(gold, gold_path, rows_per_file, partitions)
     finally:
         remove_own_folder(spark, staging)

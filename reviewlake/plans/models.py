@@ -14,6 +14,7 @@ from reviewlake.operators import evaluation as ev
 from reviewlake.operators import features as feat
 from reviewlake.operators import training as tm
 from reviewlake.operators import training_rows as tr
+from reviewlake.plans.jobs import build_gold
 from reviewlake.session import scratch_path
 from reviewlake.sources.tables import load_table, table_path
 
@@ -80,6 +81,15 @@ def train_and_select(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _train(spark, tables_dir).results
 
 
+def train_from_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build gold once, then train, compare and store the five specs from the stored table alone."""
+    gold = build_gold(
+        spark, table_path(tables_dir, SILVER), scratch_path(spark, "gold"), keep=("review_id",)
+    )
+    results = tm.train_and_select(tr.training_rows(gold), scratch_path(spark, "training")).results
+    return results.replace("gbt_one_vs_rest", "gbt", "model_name")
+
+
 def train_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five specs trained and compared separately within each product category.
 
