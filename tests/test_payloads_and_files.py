@@ -57,3 +57,11 @@ def test_files_of_one_name_and_repeated_header_names(spark, scratch):
 
 def test_silver_holds_streamed_and_backfilled_reviews(spark, scratch):
     assert streams.build_silver(spark, data_dir("sf0.001"), f"{scratch}/silver").count() == 419
+
+
+def test_stream_folder_refuses_another_checkpoint(spark, scratch):
+    tables, silver = data_dir("sf0.001"), f"{scratch}/silver"
+    first = streams.stream_ingest_silver(spark, tables, silver, f"{scratch}/one").count()
+    assert streams.stream_ingest_silver(spark, tables, silver, f"{scratch}/one").count() == first
+    with pytest.raises(ValueError, match="another checkpoint"):
+        streams.stream_ingest_silver(spark, tables, silver, f"{scratch}/two")
