@@ -155,11 +155,13 @@ def similar_documents(workspace: Workspace, docs: DataFrame, key: str, text: str
     """Group documents that share at least 80 % of their five-word sequences.
 
     Returns one row per document: ``key``, ``digest`` (MD5 of the text), ``class_key`` (the
-    smallest key among all documents linked to it, directly or through others) and ``n_links``
-    (the number of other documents at or above the threshold, copies included).
+    smallest key among all documents linked to it, directly or through others), ``n_links`` (the
+    number of other documents at or above the threshold, copies included) and ``component`` (a
+    number that only the documents of one class share, also where keys are null or repeated).
 
     Texts of fewer than five words have one sequence, the whole text. Texts without any word are
-    linked to equal texts only. Null texts are linked to nothing and have no digest.
+    linked to equal texts only. Null texts are linked to nothing and have neither digest nor
+    component.
     """
     depth = prefix_depth(THRESHOLD, TREES, TARGET_RECALL)
     sketched = workspace.save(_sketch(docs, key, text, depth), "sketches")
@@ -186,7 +188,7 @@ def similar_documents(workspace: Workspace, docs: DataFrame, key: str, text: str
     smallest = classed.groupBy("component").agg(F.min("key").alias("class_key"))
     found = workspace.save(
         classed.join(smallest, "component").select(
-            "digest", "class_key", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
+            "digest", "class_key", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), "component"
         ),
         "classes",
     )
@@ -195,6 +197,7 @@ def similar_documents(workspace: Workspace, docs: DataFrame, key: str, text: str
         "digest",
         F.coalesce("class_key", "key").alias("class_key"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        "component",
     )
 
 
@@ -242,10 +245,11 @@ def _verified(
 def distinct_documents(workspace: Workspace, docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Keep one row of each class of similar documents, the one with the smallest key.
 
-    Rows with a null text are all kept.
+    Null keys come after all others. Rows with a null text are all kept.
     """
     found = similar_documents(workspace, docs, key, text).where("digest IS NOT NULL")
-    chosen = found.groupBy("class_key").agg(F.min(F.struct("key", "digest")).alias("_kept"))
+    first = F.min(F.struct(F.col("key").isNull().alias("unnamed"), "key", "digest"))
+    chosen = found.groupBy("component").agg(first.alias("_kept"))
     kept = workspace.save(chosen.select("_kept.key", "_kept.digest"), "kept")
     same = docs[key].eqNullSafe(kept["key"]) & (F.md5(docs[text]) == kept["digest"])
     repeated = Window.partitionBy(kept["key"], kept["digest"]).orderBy(kept["key"])

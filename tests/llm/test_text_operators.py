@@ -69,6 +69,15 @@ def test_near_duplicates(docs, workspace):
     assert kept.columns == docs.columns
 
 
+def test_null_and_repeated_ids_do_not_make_texts_similar(spark, workspace):
+    other = "eight plain words that are in no other text"
+    rows = [(None, BASE), (None, NEAR), (None, other), (None, "a b"), (7, "c d"), (7, "e f"), (7, "c d"), (8, NEAR), (7, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = near_duplicates.distinct_documents(workspace, docs, "doc_id").collect()
+    expected = [(None, other), (None, "a b"), (7, "c d"), (7, "e f"), (8, NEAR), (7, None), (None, None)]
+    assert sorted(map(tuple, kept), key=str) == sorted(expected, key=str)
+
+
 def test_large_group_of_near_copies_is_counted_in_blocks(spark, workspace):
     rows = [(i, BASE + f" end{i}") for i in range(450)]
     found = near_duplicates.similar_documents(workspace, spark.createDataFrame(rows, "doc_id long, text string"), "doc_id")
