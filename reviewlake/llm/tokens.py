@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from functools import lru_cache
 
@@ -21,7 +22,8 @@ class WordwiseTokenizer:
 
     It fits byte-pair tokenizers that drop white space, take runs of letters, digits and other
     marks on their own, ignore case and mark word ends. The ids of a text are then those of its
-    words in a row, and a word's ids those of its letters and of the marks behind them.
+    words in a row, and a word's ids those of its letters and of the marks behind them. Words with
+    a control string such as ``<|endoftext|>`` are encoded as they stand, since its case matters.
     ``definition`` is the tokenizer's JSON text, so executors need no access to the file. Encoded
     words are kept for later texts, up to a fixed number.
     """
@@ -31,11 +33,12 @@ class WordwiseTokenizer:
         from tokenizers import Tokenizer
 
         self._whole = Tokenizer.from_str(definition)
-        self._whole.encode_special_tokens = True
         self.id_type = np.uint16 if self._whole.get_vocab_size() <= 1 << 16 else np.uint32
         # The same vocabulary for words that are known to be plain small letters: nothing to
         # normalise or match, only blanks to split at.
         plain = json.loads(definition)
+        controls = [re.escape(token["content"]) for token in plain["added_tokens"]]
+        self._control = "|".join(controls) or "x^"  # the latter is found in no text
         steps = [{"type": "CharDelimiterSplit", "delimiter": " "}]
         steps.append({"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False})
         plain |= {"normalizer": None, "added_tokens": [], "post_processor": None}
@@ -83,7 +86,12 @@ class WordwiseTokenizer:
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = words.flatten().dictionary_encode()
-        parts = [part for word in coded.dictionary.to_pylist() for part in _letters_and_marks(word)]
+        whole = pc.match_substring_regex(coded.dictionary, self._control, ignore_case=True).to_pylist()
+        parts = [
+            part
+            for word, as_it_stands in zip(coded.dictionary.to_pylist(), whole)
+            for part in ((word, "") if as_it_stands else _letters_and_marks(word))
+        ]
         self._learn(set(parts))
         slots = np.fromiter(map(self._slots.__getitem__, parts), np.int64, len(parts))
         slots = slots.reshape(-1, 2)[coded.indices.to_numpy()].ravel()

@@ -18,6 +18,7 @@ from reviewlake.llm import token_records as records
 from reviewlake.llm.checksums import crc32c
 from reviewlake.llm.components import connected_components
 from reviewlake.llm.tables import Workspace
+from reviewlake.llm.tokens import WordwiseTokenizer
 from reviewlake.llm.words import word_hashes
 
 BASE = " ".join(f"word{i}" for i in range(60))
@@ -146,6 +147,20 @@ def test_token_records_round_trip(docs, scratch):
         records.read_records(index, scratch).collect()
 
 
+def test_control_strings_have_the_ids_that_the_library_gives_them():
+    from tokenizers import Tokenizer
+
+    definition = records.read_tokenizer()
+    direct = Tokenizer.from_str(definition)
+    texts = []
+    for control in ("<|startoftext|>", "<|endoftext|>"):
+        texts += [control, f"One {control} two", f"One{control}Two.", f"({control}).", control.upper() + "end", control * 2 + "\n" + control[:-1]]
+    ids, bounds = WordwiseTokenizer(definition).encode(pa.array(texts))
+    found = [ids[low:high].tolist() for low, high in zip(bounds[:-1], bounds[1:])]
+    assert found == [direct.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [len(found[i]) for i in (0, 6)] == [1, 1]
+
+
 def test_mixture(docs, workspace):
     plan = mixing.mixture_plan(workspace, docs, "doc_id", "source").collect()
     assert {r["key"] for r in plan} == set(range(len(TEXTS)))
