@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.llm import decontamination, mixing, near_duplicates, token_records, toxicity
-from reviewlake.llm.tables import Workspace
+from reviewlake.llm.tables import Workspace, stored_order
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,13 +32,20 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat documents of small sources up to twice, so that large ones weigh less."""
+    """Repeat documents of small sources up to twice, so that large ones weigh less, and shuffle.
+
+    The rows are written in an order in which every block of tokens holds all sources by weight.
+    """
     return mixing.mixed_documents(Workspace(spark, "mixing"), docs, "doc_id", "source")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Encode the documents and write them as binary records; returns what was written."""
-    return token_records.write_token_records(docs)
+    """Encode the documents and write them as binary records, in the order in which they are stored.
+
+    Returns what was written.
+    """
+    placed = docs.select("doc_id", "text", *stored_order())
+    return token_records.write_token_records(placed, [F.col("_digits"), F.col("_file"), F.col("_row")])
 
 
 STAGES = [

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlake.llm.tables import Workspace, in_order, with_positions
@@ -117,9 +117,18 @@ def mixture_plan(
     )
 
 
+def _drawn() -> Column:
+    """A use's place within its block: random, but the same in every run."""
+    return F.xxhash64(F.lit(SEED), "block", "pass_no", "key", "digest", "source")
+
+
 def mixed_documents(workspace: Workspace, docs: DataFrame, key: str, source: str, text: str = "text") -> DataFrame:
-    """The rows of ``docs``, each as often as the mixture uses it."""
-    plan = mixture_plan(workspace, docs, key, source, text).groupBy("key", "source", "digest").agg(F.count("*").alias("_uses"))
+    """The rows of ``docs``, each as often as the mixture uses it, in the mixture's order.
+
+    A table written from the result keeps the order in its files; see ``tables.stored_order``.
+    """
+    place = F.struct("block", _drawn().alias("shuffled"))
+    plan = mixture_plan(workspace, docs, key, source, text).groupBy("key", "source", "digest").agg(F.collect_list(place).alias("_places"))
     used = workspace.save(plan, "used")
     same = (
         docs[key].eqNullSafe(used["key"])
@@ -127,7 +136,9 @@ def mixed_documents(workspace: Workspace, docs: DataFrame, key: str, source: str
         & F.md5(docs[text]).eqNullSafe(used["digest"])
     )
     names = [docs[c] for c in docs.columns]
-    return docs.join(used, same).select(*names, F.explode(F.sequence(F.lit(1), "_uses")).alias("_use")).drop("_use")
+    mixed = docs.join(used, same).select(*names, F.explode("_places").alias("_place"))
+    order = [F.col("_place.block"), F.col("_place.shuffled")]
+    return mixed.repartitionByRange(*order).sortWithinPartitions(*order).drop("_place")
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,7 +156,7 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("tokens") / F.col("copies")).cast("long").alias("tokens"),
         "block",
         F.explode(F.sequence(F.lit(1), "copies")).alias("copy"),
-        F.xxhash64(F.lit(SEED), "block", "pass_no", "key", "digest", "source").alias("shuffled"),
+        _drawn().alias("shuffled"),
     )
     placed = in_order(workspace, plan, [F.col("block"), F.col("shuffled"), F.col("copy")], "order")
     return with_positions(placed).drop("part", "row", "shuffled", "copy")

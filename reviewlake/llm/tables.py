@@ -57,6 +57,15 @@ def in_order(workspace: Workspace, df: DataFrame, order: list[Column], name: str
     return workspace.save(placed, name)
 
 
+def stored_order() -> list[Column]:
+    """What to sort a table read from Parquet files by, to have its rows as they were written.
+
+    File names carry the number of the task that wrote them, which gets longer from 100,000 on.
+    """
+    name = F.col("_metadata.file_name")
+    return [F.length(name).alias("_digits"), name.alias("_file"), F.col("_metadata.row_index").alias("_row")]
+
+
 def with_positions(placed: DataFrame, column: str = "position") -> DataFrame:
     """Add the position of each row of an ``in_order`` table in the whole order, from 0.
 

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,13 +34,19 @@ _READ_ROWS = 500  # records held at a time while reading
 
 
 def write_records(
-    docs: DataFrame, folder: str, key: str, definition: str, end_id: int = END_ID, text: str = "text"
+    docs: DataFrame,
+    folder: str,
+    key: str,
+    definition: str,
+    end_id: int = END_ID,
+    text: str = "text",
+    order: list[Column] | None = None,
 ) -> DataFrame:
-    """Encode the texts of ``docs`` and write them below ``folder`` in ascending order of ``key``.
+    """Encode the texts of ``docs`` and write them below ``folder``, by default in order of ``key``.
 
     ``definition`` is the tokenizer's JSON text. ``end_id`` is appended to every text, so null
-    and empty texts have one id. Null keys come first; rows with the same key are ordered by a
-    hash of their text. A task that is run again replaces its file, since the name depends on the
+    and empty texts have one id. Without ``order``, null keys come first, and rows with the same
+    key are ordered by a hash of their text. A task that is run again replaces its file, since the name depends on the
     partition only.
 
     Returns the stored index: ``key``, ``file_no``, ``file``, ``offset`` and ``size`` (of the
@@ -88,8 +94,8 @@ def write_records(
         else:
             store.delete_file(unfinished)
 
-    order = [F.col(key).asc_nulls_first(), F.xxhash64(text)]
-    ordered = docs.select(key, text).repartitionByRange(*order).sortWithinPartitions(*order)
+    order = order or [F.col(key).asc_nulls_first(), F.xxhash64(text)]
+    ordered = docs.repartitionByRange(*order).sortWithinPartitions(*order).select(key, text)
     index = posixpath.join(folder, "index.parquet")
     ordered.mapInArrow(write, schema).write.parquet(index)
     return docs.sparkSession.read.parquet(index)
@@ -167,14 +173,16 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
-def write_token_records(docs: DataFrame) -> DataFrame:
+def write_token_records(docs: DataFrame, order: list[Column] | None = None) -> DataFrame:
     """Write ``docs`` as token records to a fresh shared folder and describe what was written.
 
+    The records are in the given order, or else in that of ``doc_id``.
+
     One row per document, from the files: ``doc_id``, ``start`` (ids of all documents before it),
     ``n_tokens`` and ``ids_crc32`` (checksum of its ids as little-endian 32-bit numbers).
     """
     folder = scratch_path(docs.sparkSession, "token-records")
-    index = write_records(docs, folder, "doc_id", read_tokenizer())
+    index = write_records(docs, folder, "doc_id", read_tokenizer(), order=order)
     return read_records(with_global_start(index), folder).select(
         F.col("key").alias("doc_id"),
         "start",

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from reviewlake.llm import chat_layouts as chats
 from reviewlake.llm import decontamination, mixing, near_duplicates, secrets, sharding, toxicity, url_rules
 from reviewlake.llm import piecewise_hashing as hashing
@@ -172,6 +173,22 @@ def test_mixture(docs, workspace):
     assert mixed.columns == docs.columns and mixed.count() == len(plan)
 
 
+def test_tokens_are_written_in_the_order_of_the_mixture(spark, workspace, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_TOKENS", 250)
+    rows = [(i, f"text number {i} of this source", "a" if i < 240 else "b" if i < 360 else "c") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = workspace.save(corpus_pipeline.mix_sources(spark, docs, ""), "mixed")
+    written = [r["doc_id"] for r in corpus_pipeline.write_tokens(spark, mixed, "").orderBy("start").collect()]
+    blocks = {}
+    for use in mixing.mixture_plan(workspace, docs, "doc_id", "source").collect():
+        blocks.setdefault(use["block"], []).append(use["key"])
+    assert len(blocks) > 5
+    for _, keys in sorted(blocks.items()):
+        assert sorted(written[: len(keys)]) == sorted(keys)
+        del written[: len(keys)]
+    assert not written
+
+
 def test_shards_are_even_and_keep_copies_together(spark, workspace):
     rows = spark.range(1000).select("id", F.when(F.col("id") < 300, F.lit("hot")).when(F.col("id") < 600, F.floor(F.col("id") / 3).cast("string")).alias("link"))
     dealt = sharding.balanced_shards(workspace, rows, "link", 7).toPandas()
