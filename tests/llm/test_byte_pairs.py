@@ -85,6 +85,6 @@ def test_encoding_and_decoding_tables(spark, definition):
     found = byte_pairs.decode_texts(byte_pairs.encode_texts(docs, "id", definition, lexicon), definition)
     library = Tokenizer.from_str(definition)
     ids = lambda t: np.array(library.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes()
-    assert sorted(map(repr, map(tuple, found.collect()))) == sorted(repr((r[0], bytearray(ids(r[1])), r[1] or "")) for r in rows)
+    assert sorted(repr((r[0], bytes(r[1]), r[2])) for r in found.collect()) == sorted(repr((r[0], ids(r[1]), r[1] or "")) for r in rows)
     none = docs.limit(0)
     assert byte_pairs.encode_texts(none, "id", definition, byte_pairs.build_lexicon(none, definition)).count() == 0
