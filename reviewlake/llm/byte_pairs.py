@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlake.llm.transducer import Transducer, compile_words
-from reviewlake.llm.words import bounded_batches, mix, span_hashes, text_bytes
+from reviewlake.llm.words import bounded_batches, mix, span_hashes, text_bytes, text_pieces
 from reviewlake.session import scratch_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -112,7 +112,7 @@ class ByteLevelTokenizer:
 
     def words(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Cut texts into words, piece by piece: the piece's first byte, its data and word starts."""
-        for low, high in _pieces(data, bounds):
+        for low, high in text_pieces(data, bounds, _PIECE, _blanks_between_letters):
             part = data[low:high]
             segments = bounds[np.searchsorted(bounds, low) : np.searchsorted(bounds, high)] - low
             raw = part.tobytes()
@@ -174,24 +174,10 @@ class ByteLevelTokenizer:
         return [data[a:b].decode(errors="replace") for a, b in zip(at, at[1:])]
 
 
-def _pieces(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Cut data between texts, and long texts before a blank that stands between plain letters.
-
-    A word always starts there. A text without such a place stays whole.
-    """
-    low = 0
-    while low < len(data):
-        high = min(low + _PIECE, len(data))
-        if high < len(data):
-            fitting = int(bounds[np.searchsorted(bounds, high, side="right") - 1])
-            if fitting <= low:
-                window = data[low + 1 : high + 1]
-                small = (window >= 0x61) & (window <= 0x7A)
-                cuts = np.flatnonzero(small[:-2] & (window[1:-1] == 0x20) & small[2:])
-                fitting = low + 2 + int(cuts[-1]) if len(cuts) else int(bounds[np.searchsorted(bounds, low, side="right")])
-            high = fitting
-        yield low, high
-        low = high
+def _blanks_between_letters(data: np.ndarray) -> np.ndarray:
+    """Blanks at which a word starts, whatever stands further off."""
+    small = (data >= 0x61) & (data <= 0x7A)
+    return 1 + np.flatnonzero(small[:-2] & (data[1:-1] == 0x20) & small[2:])
 
 
 def _byte_letters() -> dict[str, int]:

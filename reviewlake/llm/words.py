@@ -7,7 +7,7 @@ decoding. The functions work on whole Arrow batches inside Spark's Python worker
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +66,25 @@ def bounded_batches(batches: Iterator[pa.RecordBatch], text: int, size: int = 1
         pa.default_memory_pool().release_unused()  # workers live on, and share the executor's memory
 
 
+def text_pieces(data: np.ndarray, bounds: np.ndarray, size: int, may_cut: Callable) -> Iterator[tuple[int, int]]:
+    """Cut the bytes of several texts into pieces of at most ``size``, between texts if possible.
+
+    A longer text is cut at the last place that ``may_cut`` allows: it gets bytes and returns the
+    indices at which a new piece may start. A text without such a place stays whole.
+    """
+    low = 0
+    while low < len(data):
+        high = min(low + size, len(data))
+        if high < len(data):
+            fitting = int(bounds[np.searchsorted(bounds, high, side="right") - 1])
+            if fitting <= low:
+                cuts = may_cut(data[low + 1 : high + 1])
+                fitting = low + 1 + int(cuts[-1]) if len(cuts) else int(bounds[np.searchsorted(bounds, low, side="right")])
+            high = fitting
+        yield low, high
+        low = high
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and where each text starts (one entry more)."""
     if isinstance(texts, pa.ChunkedArray):
