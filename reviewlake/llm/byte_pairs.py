@@ -20,13 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewlake.llm.tables import Workspace
 from reviewlake.llm.transducer import Transducer, compile_words
 from reviewlake.llm.words import bounded_batches, mix, span_hashes, text_bytes, text_pieces
-from reviewlake.session import scratch_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 LEXICON_WORDS = 100_000  # the most frequent ones; bounds what the Spark driver compiles
 _PIECE = 1 << 22  # bytes of text worked on at a time
+_LEVELS = 32  # steps between a count and its double, when the most frequent words are picked
 _CACHED_WORDS = 50_000  # rare words kept in a worker, with their ids
 _LETTER, _NUMBER, _SPACE = 1, 2, 3
 _CODES = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
@@ -197,9 +198,10 @@ def _worker_tokenizer(definition: str, lexicon: str | None) -> ByteLevelTokenize
 
 
 def build_lexicon(docs: DataFrame, definition: str, text: str = "text", size: int = LEXICON_WORDS) -> str:
-    """Compile the ``size`` most frequent words of all texts; returns the transducer's file.
+    """Compile at most ``size`` of the most frequent words of all texts; returns the transducer's file.
 
-    Only these words come to the Spark driver. The file lies in the shared checkpoint folder.
+    Words are taken down to a count that few enough of them reach, so no more than ``size`` rows
+    come to the Spark driver. The file lies in the shared checkpoint folder.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,9 +215,19 @@ def build_lexicon(docs: DataFrame, definition: str, text: str = "text", size: in
 
     texts = docs.select(F.make_valid_utf8(text).alias("text"))
     counted = texts.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    words = [bytes(row["word"]) for row in counted.orderBy(F.desc("n"), "word").limit(size).collect()]
+    workspace = Workspace(docs.sparkSession, "lexicon")
+    stored = workspace.save(counted.where("n > 1").withColumn("level", F.floor(F.log2("n") * _LEVELS).cast("int")), "counts")
+    reached, lowest = 0, None
+    for level, words in sorted(map(tuple, stored.groupBy("level").count().collect()), reverse=True):
+        reached += words
+        if reached > size:
+            break
+        lowest = level
+    kept = stored.where(F.col("level") >= lowest) if lowest is not None else stored.limit(0)
+    words = [bytes(row["word"]) for row in kept.select("word").collect()]
     outputs = dict(zip(words, ByteLevelTokenizer(definition).merged(words)))
-    path = f"{scratch_path(docs.sparkSession, 'lexicon')}/words.bin"
+    workspace.drop("counts")
+    path = f"{workspace.root}/words.bin"
     compile_words(outputs).save(path)
     return path
 

@@ -1,8 +1,8 @@
 """Phrases whose words stand together far more often than chance would have it.
 
-All runs of up to five words are counted by fingerprints, each with a pointer to one of its
-occurrences. Only phrases that turn out frequent are fetched from the texts. Longer runs are counted
-only where all shorter runs in them are frequent, which leaves out most of the one-off ones.
+All runs of up to five words are counted by fingerprints. Longer runs are counted only where all
+shorter runs in them are frequent, which leaves out most of the one-off ones. Frequent fingerprints are then
+gathered with a pointer to one occurrence, and only their phrases are fetched from the texts.
 """
 
 from __future__ import annotations
@@ -116,22 +116,17 @@ def _pieces(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray,
         yield low, data[low:high], first, _Words(data[low:high], inner, languages[first:last])
 
 
-def _count(docs: DataFrame, sizes: list[int], least: int, bits: int, piece: int, known: _Frequent | None = None) -> DataFrame:
-    """Frequent phrases by fingerprint: ``print``, ``n``, ``proof`` and a pointer ``text``, ``span``.
+def _count(docs: DataFrame, sizes: list[int], least: int, bits: int, piece: int, parts: _Frequent | None = None) -> DataFrame:
+    """Fingerprints ``print`` of phrases with one of these sizes that occur ``least`` times.
 
-    With ``known``, a phrase is counted only if every phrase in it that is one word shorter than the
-    shortest of ``sizes`` is in there. The pointer is to the text with the smallest key, so few texts are needed
-    to look up all phrases.
+    With ``parts``, a phrase is counted only if every phrase in it that is one word shorter than the
+    shortest of ``sizes`` is in there.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(known)
-    names = ["print", "n", "proof", "key", "span"]
+    shared = docs.sparkSession.sparkContext.broadcast(parts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, 2, piece):
-            batch = batch.take(pa.array(np.argsort(batch.column("key").to_numpy(), kind="stable")))
-            keys, offsets = batch.column("key").to_numpy(), text_bytes(batch.column("text"))[1]
-            for low, _, first, words in _pieces(batch, piece):
-                run = None
+        for batch in bounded_batches(batches, 0, piece):
+            for _, _, _, words in _pieces(batch, piece):
                 if shared.value is not None:
                     part = min(sizes) - 1
                     at, prints = words.phrases(part, bits)
@@ -139,11 +134,36 @@ def _count(docs: DataFrame, sizes: list[int], least: int, bits: int, piece: int,
                     frequent[at] = shared.value.holds(prints)
                     gaps = np.flatnonzero(~frequent)
                     every = np.arange(len(words.starts))
-                    run = gaps[np.searchsorted(gaps, every)] - every + part - 1  # words in frequent parts in a row
+                    reach = gaps[np.searchsorted(gaps, every)] - every + part - 1  # words in frequent parts in a row
                 for size in sizes:
                     at, prints = words.phrases(size, bits)
-                    if run is not None:
-                        at, prints = at[run[at] >= size], prints[run[at] >= size]
+                    if shared.value is not None:
+                        prints = prints[reach[at] >= size]
+                    found, n = np.unique(prints, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["print", "n"])
+
+    counted = docs.select("text", "language").mapInArrow(count, "print bigint, n bigint")
+    return counted.groupBy("print").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("print")
+
+
+def _locate(docs: DataFrame, wanted: _Frequent, least: int, bits: int, piece: int) -> DataFrame:
+    """Count the wanted phrases again, with a pointer to one occurrence of each.
+
+    Columns: ``print``, ``n``, ``proof``, and ``key`` and ``span`` of the occurrence. Of all texts that
+    hold a phrase, the one with the smallest key is named, so few texts are needed to look up all phrases.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+    names = ["print", "n", "proof", "key", "span"]
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches, 0, piece):
+            batch = batch.take(pa.array(np.argsort(batch.column("key").to_numpy(), kind="stable")))
+            keys, offsets = batch.column("key").to_numpy(), text_bytes(batch.column("text"))[1]
+            for low, _, first, words in _pieces(batch, piece):
+                for size in range(LONGEST + 1):
+                    at, prints = words.phrases(size, bits)
+                    frequent = shared.value.holds(prints)
+                    at, prints = at[frequent], prints[frequent]
                     if not len(at):
                         continue
                     order = np.argsort(prints, kind="stable")
@@ -162,8 +182,8 @@ def _count(docs: DataFrame, sizes: list[int], least: int, bits: int, piece: int,
                     yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=names)
 
     schema = ", ".join(f"{name} bigint" for name in names)
-    counted = docs.select("key", "language", "text").mapInArrow(count, schema).groupBy("print")
-    totals = counted.agg(F.sum("n").alias("n"), F.sum("proof").alias("proof"), F.min_by("span", "key").alias("span"), F.min("key").alias("key"))
+    located = docs.select("text", "language", "key").mapInArrow(locate, schema).groupBy("print")
+    totals = located.agg(F.sum("n").alias("n"), F.sum("proof").alias("proof"), F.min_by("span", "key").alias("span"), F.min("key").alias("key"))
     return totals.where(F.col("n") >= least)
 
 
@@ -209,7 +229,7 @@ def _recount(docs: DataFrame, prints: np.ndarray, least: int, bits: int, piece:
     """Count the phrases with one of these fingerprints by their text: ``lang``, ``phrase``, ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, 2, piece):
+        for batch in bounded_batches(batches, 0, piece):
             langs = batch.column("lang").to_pylist()
             for _, data, first, words in _pieces(batch, piece):
                 found: dict[tuple[str, str], int] = {}
@@ -223,7 +243,7 @@ def _recount(docs: DataFrame, prints: np.ndarray, least: int, bits: int, piece:
                 types = pa.string(), pa.string(), pa.int64()
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["lang", "phrase", "n"])
 
-    counted = docs.select("key", "language", "text", "lang").mapInArrow(count, "lang string, phrase string, n bigint")
+    counted = docs.select("text", "language", "lang").mapInArrow(count, "lang string, phrase string, n bigint")
     return counted.groupBy("lang", _plain(F.col("phrase")).alias("phrase")).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
@@ -244,8 +264,10 @@ def frequent_phrases(
     single = workspace.save(_count(keyed, [0, 1], least, bits, piece), "phrases-1")
     double = workspace.save(_count(keyed, [2], least, bits, piece, _Frequent(single, bits)), "phrases-2")
     longer = workspace.save(_count(keyed, list(range(3, LONGEST + 1)), least, bits, piece, _Frequent(double, bits)), "phrases-3")
-    fetched = workspace.save(_is_proven(_fetch(keyed, reduce(DataFrame.union, [single, double, longer]))), "fetched")
-    workspace.drop("phrases-1", "phrases-2", "phrases-3")
+    wanted = _Frequent(reduce(DataFrame.union, [single, double, longer]), bits)
+    located = workspace.save(_locate(keyed, wanted, least, bits, piece), "located")
+    fetched = workspace.save(_is_proven(_fetch(keyed, located)), "fetched")
+    workspace.drop("phrases-1", "phrases-2", "phrases-3", "located")
     frequent = fetched.where("proven").select("lang", "phrase", "n")
     clashes = fetched.where("not proven").select("print").distinct().toArrow()["print"].to_numpy()  # one in 2**64 pairs
     if len(clashes):
