@@ -12,8 +12,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from reviewlake.llm.words import text_bytes
+
 _CACHED_WORDS = 400_000
-_JOINED = 4096  # words encoded in one call
+_JOINED = 128  # words encoded as one text
 _MARKS = ".,;:!?()[]{}#%&*$|/+=_-"
 
 
@@ -72,10 +74,11 @@ class WordwiseTokenizer:
             self.forget()
             fresh = words - {""}
         plain = [w for w in fresh if w.isalpha() and w == w.lower() and unicodedata.is_normalized("NFC", w)]
-        for low in range(0, len(plain), _JOINED):
-            part = plain[low : low + _JOINED]
-            ids = np.array(self._plain.encode(" ".join(part), add_special_tokens=False).ids, self.id_type)
-            self._add(part, ids, np.flatnonzero(self._ends_word[ids]) + 1)
+        if plain:
+            joined = [" ".join(plain[low : low + _JOINED]) for low in range(0, len(plain), _JOINED)]
+            encoded = self._plain.encode_batch_fast(joined, add_special_tokens=False)
+            ids = np.concatenate([np.array(e.ids, self.id_type) for e in encoded])
+            self._add(plain, ids, np.flatnonzero(self._ends_word[ids]) + 1)
         if others := list(fresh.difference(plain)):
             encoded = [e.ids for e in self._whole.encode_batch_fast(others, add_special_tokens=False)]
             ids = np.array([i for ids in encoded for i in ids], self.id_type)
@@ -86,28 +89,33 @@ class WordwiseTokenizer:
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = words.flatten().dictionary_encode()
-        whole = pc.match_substring_regex(coded.dictionary, self._control, ignore_case=True).to_pylist()
-        parts = [
-            part
-            for word, as_it_stands in zip(coded.dictionary.to_pylist(), whole)
-            for part in ((word, "") if as_it_stands else _letters_and_marks(word))
-        ]
-        self._learn(set(parts))
-        slots = np.fromiter(map(self._slots.__getitem__, parts), np.int64, len(parts))
-        slots = slots.reshape(-1, 2)[coded.indices.to_numpy()].ravel()
+        parts = self._letters_and_marks(coded.dictionary).dictionary_encode()
+        names = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(set(names))
+        slots = np.fromiter(map(self._slots.__getitem__, names), np.int64, len(names))
+        slots = slots[parts.indices.to_numpy()].reshape(-1, 2)[coded.indices.to_numpy()].ravel()
         starts = self._ends[slots]
         counts = self._ends[slots + 1] - starts
         before = np.concatenate([[0], np.cumsum(counts)])
         ids = self._ids[np.repeat(starts - before[:-1], counts) + np.arange(before[-1])]
         return ids, before[2 * (words.offsets.to_numpy() - words.offsets[0].as_py())]
 
-
-def _letters_and_marks(word: str) -> tuple[str, str]:
-    """Cut off the marks behind a word's last letter, so that ``end`` and ``End.`` share ids."""
-    stem = word.rstrip(_MARKS)
-    if not stem or not stem[-1].isalpha():
-        return word, ""
-    return stem.lower() if stem.isascii() else stem, word[len(stem) :]
+    def _letters_and_marks(self, words: pa.Array) -> pa.Array:
+        """Two strings for each word: up to its last letter, and the marks behind it.
+
+        So ``end`` and ``End.`` share ids. Only marks behind a plain letter are cut off; behind others, such as
+        the dotted capital I, the ids can depend on what follows.
+        """
+        data, bounds = text_bytes(words)
+        kept = bounds[:-1] + pc.binary_length(pc.utf8_rtrim(words, characters=_MARKS)).to_numpy()
+        last = data[np.maximum(kept, 1) - 1] | 0x20 if len(data) else np.zeros(len(kept), np.uint8)
+        control = pc.match_substring_regex(words, self._control, ignore_case=True).to_numpy(zero_copy_only=False)
+        cut = (kept > bounds[:-1]) & (last >= 0x61) & (last <= 0x7A) & ~control
+        ends = np.column_stack([np.where(cut, kept, bounds[1:]), bounds[1:]]).ravel()
+        buffers = [None, pa.py_buffer(np.concatenate([[0], ends])), pa.py_buffer(data)]
+        parts = pa.Array.from_buffers(pa.large_string(), len(ends), buffers)
+        small = pc.ascii_lower(parts)
+        return pc.if_else(pa.array(np.repeat(control, 2)), parts, small) if control.any() else small
 
 
 @lru_cache(maxsize=1)
