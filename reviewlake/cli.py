@@ -36,9 +36,9 @@ from reviewlake.plans import (
     streams,
 )
 from reviewlake.sources import tsv
-from reviewlake.sources.messages import read_topic_stream
 from reviewlake.sources.tables import read_review_table
 from reviewlake.streaming import ingest as stream_ingest
+from reviewlake.streaming.positions import subscribe
 
 # Jobs that ``run`` can start by name: every public job function of the plan modules.
 _PLAN_MODULES = [silver_reports, approx, features, ingest, evaluation, jobs, streams, models]
@@ -139,13 +139,10 @@ def main(argv: list[str] | None = None) -> int:
         jobs.publish_tsv(lines, args.topic, bootstrap_servers=args.bootstrap_servers,
                          folder=args.folder, skipped_path=args.skipped)
     elif args.command == "ingest":
-        if args.bootstrap_servers:
-            messages = read_topic_stream(spark, args.topic, bootstrap_servers=args.bootstrap_servers,
-                                         starting_offsets=args.starting_offsets,
-                                         max_offsets_per_trigger=args.max_offsets_per_trigger)
-        else:
-            messages = read_topic_stream(spark, args.topic, path=args.path,
-                                         max_files_per_trigger=args.max_files_per_trigger)
+        messages = subscribe(spark, args.checkpoints, args.starting_offsets, topic=args.topic,
+                             path=args.path, bootstrap_servers=args.bootstrap_servers,
+                             max_files_per_trigger=args.max_files_per_trigger,
+                             max_offsets_per_trigger=args.max_offsets_per_trigger)
         queries = stream_ingest.start_ingest(messages, args.silver, args.checkpoints,
                                              args.counts_name, args.trigger)
         stream_ingest.await_all(queries)

@@ -42,14 +42,14 @@ def typed_columns() -> list:
     return cols
 
 
-def to_silver(decoded: DataFrame) -> DataFrame:
+def to_silver(decoded: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Typed silver rows from decoded raw fields: drop incomplete rows, convert, add length.
 
     Ratings and votes are read leniently as integers and dates strictly as 'yyyy-MM-dd'; a value
     that does not convert becomes NULL. ``review_length`` counts the body's code points,
-    untrimmed. Repeated inputs stay repeated.
+    untrimmed. Repeated inputs stay repeated. ``keep`` names further columns placed in front.
     """
-    return drop_incomplete(decoded).select(*typed_columns())
+    return drop_incomplete(decoded).select(*keep, *typed_columns())
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:

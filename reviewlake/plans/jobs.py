@@ -7,6 +7,7 @@ checkpoint folder (``spark.checkpoint.dir``) is used.
 from __future__ import annotations
 
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -20,13 +21,14 @@ from reviewlake.plans import features as _features
 from reviewlake.plans import ingest as _ingest
 from reviewlake.plans import silver_reports as _reports
 from reviewlake.schema import GOLD_FIELDS, RAW_FIELDS
-from reviewlake.session import path_exists, remove_own_folder, require_rows, scratch_path
+from reviewlake.session import list_folders, move_folder, path_exists, remove_own_folder, require_rows, scratch_path
 from reviewlake.sources import tsv
 from reviewlake.sources.messages import header_value, publish, read_topic
 from reviewlake.sources.reports import read_report, write_report
 from reviewlake.sources.tables import (
     BACKFILLED,
     GOLD_ROWS_PER_FILE,
+    LOADED_FILES,
     load_table,
     read_review_table,
     table_path,
@@ -303,9 +305,22 @@ def tsv_to_topic(
 
 
 def backfill_silver(lines: DataFrame, silver_path: str) -> None:
-    """Append TSV reviews to a silver Parquet table, cleaned exactly as topic messages are."""
-    parsed = tsv.parse_reviews(lines).select(*RAW_FIELDS)
-    clean.to_silver(parsed).write.mode("append").parquet(f"{silver_path}/{BACKFILLED}")
+    """Append TSV reviews to a silver Parquet table, cleaned exactly as topic messages are.
+
+    Files that an earlier call has loaded, by their name, are left out, so a load can be repeated.
+    Rows and the names of their files are written aside and then appear together, by one rename; a
+    load that broke off leaves nothing behind that readers see.
+    """
+    spark = lines.sparkSession
+    target = f"{silver_path.rstrip('/')}/{BACKFILLED}"
+    earlier = [f"{target}/{name}/{LOADED_FILES}" for name in list_folders(spark, target)]
+    if earlier := [path for path in earlier if path_exists(spark, path)]:
+        lines = lines.join(spark.read.parquet(*earlier), "source_file", "left_anti")
+    load = f"load-{uuid.uuid4().hex[:12]}"
+    unfinished = f"{silver_path.rstrip('/')}/_unfinished/{load}"
+    clean.to_silver(tsv.parse_reviews(lines).select(*RAW_FIELDS)).write.parquet(unfinished)
+    lines.select("source_file").distinct().coalesce(1).write.parquet(f"{unfinished}/{LOADED_FILES}")
+    move_folder(spark, unfinished, f"{target}/{load}")
 
 
 def tsv_backfill_silver(

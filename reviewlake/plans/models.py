@@ -81,6 +81,11 @@ def train_and_select(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _train(spark, tables_dir).results
 
 
+def stored_winner(spark: SparkSession, tables_dir: str) -> str:
+    """Train and compare the five specs, and return where the best one is stored."""
+    return _train(spark, tables_dir).model_path
+
+
 def train_from_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build gold once, then train, compare and store the five specs from the stored table alone."""
     gold = build_gold(

@@ -72,6 +72,35 @@ def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
     ]
 
 
+def holds_parquet(spark: SparkSession, folder: str) -> bool:
+    """Whether a Parquet file lies directly inside ``folder``; the listing ends at the first one."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(hadoop_path, False)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(".parquet"):
+            return True
+    return False
+
+
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly inside ``folder``; none if it does not exist."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path) if status.isDirectory()]
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder another path on the same file system; readers see all of it or nothing."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = hadoop_path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(hadoop_path(target).getParent())
+    if not fs.rename(hadoop_path(source), hadoop_path(target)):
+        raise OSError(f"Cannot move {source} to {target}.")
+
+
 def store(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as a Parquet table below the shared checkpoint folder and read it back.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlake.schema import MESSAGE_SCHEMA, RAW_FIELDS, RAW_SCHEMA
+from reviewlake.session import path_exists
 
 log = logging.getLogger(__name__)
 
@@ -162,7 +163,8 @@ def publish(
     With Kafka the write uses ``acks=all``, gzip compression and idempotent retries, and returns
     only after every record is acknowledged; a failed send fails the job. Without Kafka the
     records are appended to a folder of Parquet files in the record shape, which is complete once
-    the write returns. Records are written in parallel by partition, so no file order is kept.
+    the write returns; their offsets go on from the largest one there, so only one writer may publish
+    to a folder at a time. Records are written in parallel by partition, so no file order is kept.
     """
     cols = [F.col("value").cast("binary").alias("value")]
     if "headers" in records.columns:
@@ -182,13 +184,16 @@ def publish(
         return
     if folder is None:
         raise ValueError("Give either Kafka bootstrap servers or a topic folder.")
+    spark = records.sparkSession
+    used = spark.read.parquet(folder).agg(F.max("offset")).first()[0] if path_exists(spark, folder) else None
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))  # counts within a partition
     (
         out.select(
             F.lit(None).cast("binary").alias("key"),
             "value",
             F.lit(topic).alias("topic"),
             F.spark_partition_id().alias("partition"),
-            F.monotonically_increasing_id().alias("offset"),
+            (row + F.lit(-1 if used is None else used) + 1).alias("offset"),
             F.current_timestamp().alias("timestamp"),
             F.lit(0).alias("timestampType"),
             *(["headers"] if "headers" in out.columns else []),

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlake.session import list_files, path_exists
+from reviewlake.session import holds_parquet, path_exists
 
 DELTA_LOG = "_delta_log"
 
 # Backfilled reviews lie in this folder below silver. A stream keeps a list of its own files, and
-# Spark would not read others that lie beside them.
+# Spark would not read others that lie beside them. Each load has a folder of its own in there.
 BACKFILLED = "backfilled"
 
+# In a load's folder: the names of the review files it holds. Readers skip names that start with "_".
+LOADED_FILES = "_files"
+
 # Default cap on rows per written gold file.
 GOLD_ROWS_PER_FILE = 200_000
 
@@ -43,9 +46,8 @@ def read_review_table(spark: SparkSession, path: str) -> DataFrame:
     backfilled = f"{path.rstrip('/')}/{BACKFILLED}"
     if not path_exists(spark, backfilled):
         return spark.read.parquet(path)
-    rows = spark.read.parquet(backfilled)
-    streamed = any(name.endswith(".parquet") for name, _ in list_files(spark, path))
-    return spark.read.parquet(path).unionByName(rows) if streamed else rows
+    rows = spark.read.option("recursiveFileLookup", "true").parquet(backfilled)
+    return spark.read.parquet(path).unionByName(rows) if holds_parquet(spark, path) else rows
 
 
 def write_capped_parquet(
