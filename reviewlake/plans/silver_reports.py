@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlake.operators import reports
+from reviewlake.operators import affinity, reports
 from reviewlake.plans import _sql
 from reviewlake.sources.tables import load_table
 
@@ -101,6 +101,11 @@ def duplicate_review_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.duplicate_review_ids(_silver(spark, tables_dir))
 
 
+def also_reviewed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each product, the ten other products that most of its reviewers have reviewed too."""
+    return affinity.also_reviewed(_silver(spark, tables_dir))
+
+
 def latest_review_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver reduced to one row per review id, keeping the version with the most votes."""
     return reports.latest_review_versions(_silver(spark, tables_dir))
@@ -204,6 +209,14 @@ SELECT review_id, sum(copies)::BIGINT AS row_count, count(*)::BIGINT AS versions
 FROM (SELECT *, count(*) AS copies FROM review_silver GROUP BY ALL)
 GROUP BY review_id HAVING sum(copies) > 1
 """
+ALSO_REVIEWED_SQL = """
+WITH p AS (SELECT DISTINCT customer_id, product_id FROM review_silver WHERE customer_id IS NOT NULL)
+SELECT product_id, rank::INT AS rank, other_product_id, shared_customers
+FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY shared_customers DESC, other_product_id) AS rank
+      FROM (SELECT a.product_id, b.product_id AS other_product_id, count(*) AS shared_customers
+            FROM p a JOIN p b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id GROUP BY ALL))
+WHERE rank <= 10
+"""
 LATEST_REVIEW_VERSIONS_SQL = f"""
 SELECT {", ".join(_sql.SILVER_COLUMNS)}, row_count::BIGINT AS row_count
 FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY
