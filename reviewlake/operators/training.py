@@ -166,18 +166,17 @@ class TrainingOutcome:
     predictions_path: str
     results_path: str
     model_path: str | None
+    failed: dict[str, str] = field(default_factory=dict)
 
 
 def _fit_all(
     specs: list[ModelSpec], train: DataFrame, parallel: int
-) -> dict[str, PipelineModel]:
-    if not specs:
-        return {}
-    if parallel <= 1:
-        return {s.name: fit(s, train) for s in specs}
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
+) -> tuple[dict[str, PipelineModel], dict[str, Exception]]:
+    """Fit all specs, whether or not some of them fail; returns the models and the errors."""
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         futures = {s.name: pool.submit(fit, s, train) for s in specs}
-        return {name: f.result() for name, f in futures.items()}
+    errors = {name: f.exception() for name, f in futures.items() if f.exception() is not None}
+    return {name: f.result() for name, f in futures.items() if name not in errors}, errors
 
 
 def importance_frame(spark: SparkSession, models: dict[str, PipelineModel]) -> DataFrame:
@@ -246,6 +245,7 @@ def train_and_select(
     parallel: int = 5,
     split_seed: int = 42,
     fitted: dict[str, PipelineModel] | None = None,
+    skip_failed: bool = False,
 ) -> TrainingOutcome:
     """Fit every spec on the same training rows, evaluate on the same test rows, keep the best.
 
@@ -258,6 +258,9 @@ def train_and_select(
     are optimistic. ``parallel`` specs are fitted at once from Spark driver threads; each fit is
     itself a series of distributed jobs over the cached training rows. ``fitted`` may hold
     pipelines of some specs already fitted on the same training side; they are not fitted again.
+
+    A spec that can't be fitted stops the run. With ``skip_failed`` it is recorded in ``results`` with
+    the ``status`` 'failed' and its ``error`` instead, and the best of the others is kept.
     """
     spark = rows.sparkSession
     specs = specs or MODEL_SPECS
@@ -267,9 +270,12 @@ def train_and_select(
         test = split.where(F.col("split") == "test")
         check_classes(train)
         counts = split_counts(split)
-        fitted = fitted or {}
-        models = dict(fitted)
-        models.update(_fit_all([s for s in specs if s.name not in fitted], train, parallel))
+        models, errors = _fit_all([s for s in specs if s.name not in (fitted or {})], train, parallel)
+        models |= fitted or {}
+        if errors and (not skip_failed or not models):
+            raise next(iter(errors.values()))
+        failed = [(s, str(errors[s.name])) for s in specs if s.name in errors]
+        specs = [s for s in specs if s.name in models]
         predictions = None
         for s in specs:
             scored = score(models[s.name], test).select(
@@ -284,7 +290,12 @@ def train_and_select(
     results = evaluate_models(spark, stored, models, specs, counts)
     round_id = uuid.uuid4().hex
     results_path = f"{out_dir}/results"
-    record = results.select(
+    outcomes = results.select("*", F.lit("finished").alias("status"), F.lit(None).cast("string").alias("error"))
+    if failed:
+        rows_failed = [(s.name, s.order, counts["train"], counts["test"], False, "failed", error) for s, error in failed]
+        names = "model_name string, spec_order int, train_rows bigint, test_rows bigint, is_best boolean, status string, error string"
+        outcomes = outcomes.unionByName(spark.createDataFrame(rows_failed, names), allowMissingColumns=True)
+    record = outcomes.select(
         F.lit(round_id).alias("round_id"),
         F.concat(F.lit(f"{round_id}-"), F.col("spec_order").cast("string")).alias("run_id"),
         F.current_timestamp().alias("recorded_at"),
@@ -316,7 +327,8 @@ def train_and_select(
     model_path = f"{out_dir}/models/{registry_name}"
     models[best].write().overwrite().save(model_path)
     log.info("Best model %s saved to %s", best, model_path)
-    return TrainingOutcome(final, models, best, predictions_path, results_path, model_path)
+    messages = {s.name: error for s, error in failed}
+    return TrainingOutcome(final, models, best, predictions_path, results_path, model_path, messages)
 
 
 def load_model(path: str) -> PipelineModel:
@@ -353,8 +365,9 @@ def train_per_group(
     ``rows`` are training rows with ``group``, ``review_id``, ``label`` and the five features.
     A group whose training side lacks one of the five classes is skipped and listed, with its
     missing classes, in the ``skipped`` output (also written below ``out_dir``). Each remaining
-    group gets one result row per spec and exactly one ``is_best`` row; its best pipeline is saved
-    under ``models/<index>-<spec>``. Up to ``parallel`` (group, spec) fits run at once from driver
+    group gets one result row per spec and exactly one ``is_best`` row. ``results`` below ``out_dir``
+    grows with every call; it also holds the ``round_id`` of the call and, for best rows, the
+    ``model_path`` where the pipeline is saved. Only the rows of this call are returned. Up to ``parallel`` (group, spec) fits run at once from driver
     threads; the group values are read to the Spark driver, so ``group`` should have few values (such
     as product category).
     """
@@ -431,10 +444,12 @@ def train_per_group(
         "train_rows bigint, test_rows bigint",
     )
     results = keys.join(metrics, "run_key", "left").join(auc, "run_key", "left")
+    round_id = uuid.uuid4().hex
     best = ev.best_per_group(results, group, ["spec_order"]).select(
         "run_key", F.lit(True).alias("is_best")
     )
-    results = results.join(best, "run_key", "left").select(
+    model_path = F.concat(F.lit(f"{out_dir}/models/{round_id}/"), F.col("run_key").cast("string"))
+    record = results.join(best, "run_key", "left").select(
         group,
         "model_name",
         "spec_order",
@@ -446,12 +461,12 @@ def train_per_group(
         "f1_score",
         "auc_roc",
         F.coalesce("is_best", F.lit(False)).alias("is_best"),
+        F.lit(round_id).alias("round_id"),
+        F.when(F.col("is_best"), model_path).alias("model_path"),
     )
     results_path = f"{out_dir}/results"
-    results.write.mode("append").parquet(results_path)
-    final = spark.read.parquet(results_path)
-    for index, (value, name) in enumerate(
-        (r[group], r["model_name"]) for r in final.where(F.col("is_best")).collect()
-    ):
-        models[(value, name)].write().overwrite().save(f"{out_dir}/models/{index}-{name}")
-    return GroupTrainingOutcome(final, skipped_df, models)
+    record.write.mode("append").parquet(results_path)
+    final = spark.read.option("mergeSchema", "true").parquet(results_path).where(F.col("round_id") == round_id)
+    for row in final.where("is_best").collect():
+        models[(row[group], row["model_name"])].write().save(row["model_path"])
+    return GroupTrainingOutcome(final.drop("round_id", "model_path"), skipped_df, models)

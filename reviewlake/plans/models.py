@@ -14,6 +14,7 @@ from reviewlake.operators import evaluation as ev
 from reviewlake.operators import features as feat
 from reviewlake.operators import training as tm
 from reviewlake.operators import training_rows as tr
+from reviewlake.operators import validation
 from reviewlake.plans.jobs import build_gold
 from reviewlake.session import scratch_path
 from reviewlake.sources.tables import load_table, table_path
@@ -121,6 +122,12 @@ def saved_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def cross_validate_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five specs compared by three-fold cross-validation, and the chosen one measured on the test side."""
+    scores = validation.cross_validate(_training_rows(spark, tables_dir))
+    return scores.replace("gbt_one_vs_rest", "gbt", "model_name")
+
+
 def trained_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Importance of each feature in each of the five fitted specs, ranked within each spec.
 
