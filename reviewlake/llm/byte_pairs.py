@@ -26,7 +26,7 @@ from reviewlake.llm.words import bounded_batches, mix, span_hashes, text_bytes,
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 LEXICON_WORDS = 100_000  # the most frequent ones; bounds what the Spark driver compiles
-_PIECE = 1 << 22  # bytes of text worked on at a time
+_PIECE = 1 << 20  # bytes of text worked on at a time
 _LEVELS = 32  # steps between a count and its double, when the most frequent words are picked
 _CACHED_WORDS = 50_000  # rare words kept in a worker, with their ids
 _LETTER, _NUMBER, _SPACE = 1, 2, 3
@@ -38,13 +38,13 @@ def character_kinds() -> np.ndarray:
     """Letter, number, white space or other (0) for every code point, as the library sees it."""
     from tokenizers import Regex, normalizers
 
-    points = np.concatenate([np.arange(0xD800), np.arange(0xE000, 0x110000)]).astype("<u4")
-    text = points.tobytes().decode("utf-32-le")
     kinds = np.zeros(0x110000, np.uint8)
     for kind, pattern in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}"), (_SPACE, r"\s")):
-        marked = normalizers.Replace(Regex(pattern), "\0").normalize_str(text)
-        same = np.frombuffer(marked.encode("utf-32-le"), "<u4") == 0
-        kinds[points[same & (points != 0)]] = kind
+        mark = normalizers.Replace(Regex(pattern), "\0").normalize_str
+        for low in [*range(0, 0xD800, 0x800), *range(0xE000, 0x110000, 0x800)]:  # surrogates are no characters
+            block = np.arange(low, low + 0x800, dtype="<u4")
+            marked = np.frombuffer(mark(block.tobytes().decode("utf-32-le")).encode("utf-32-le"), "<u4")
+            kinds[block[(marked == 0) & (block != 0)]] = kind
     return kinds
 
 
