@@ -107,11 +107,15 @@ def train(docs: DataFrame, labels: DataFrame, key: str, label: str, text: str =
     return model["feature"].to_numpy(), model["weight"].to_numpy()
 
 
-def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], text: str = "text") -> DataFrame:
-    """Add ``score``, the probability of label 1, to every row. Null texts count as empty."""
+def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], text: str = "text", name: str = "score") -> DataFrame:
+    """Add the probability of label 1 to every row, as column ``name``. Null texts count as empty.
+
+    A column of that name in ``docs`` is replaced.
+    """
     features, weights = model
+    docs = docs.drop(name)
     names = docs.columns
-    schema = T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType())])
+    schema = T.StructType([*docs.schema.fields, T.StructField(name, T.DoubleType())])
 
     def add_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(1 << FEATURE_BITS)
@@ -129,6 +133,15 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], text: str = "te
     return docs.mapInArrow(add_scores, schema)
 
 
+def without_label(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], text: str = "text", limit: float = 0.5) -> DataFrame:
+    """The rows that score below ``limit``, with the columns of ``docs`` as they were."""
+    taken = {column.lower() for column in docs.columns}
+    name = "score"
+    while name in taken:
+        name += "_"
+    return score(docs, model, text, name).where(F.col(name) < limit).drop(name)
+
+
 def held_out(key: str) -> F.Column:
     """Every fifth document or so, by a checksum of its key, is kept out of training."""
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % 5 == 0

@@ -257,3 +257,14 @@ def test_empty_tables(docs, workspace, scratch):
     assert mixing.mixed_documents(workspace, none, "doc_id", "source").count() == 0
     assert sharding.balanced_shards(workspace, none.select("doc_id", F.md5("text").alias("d")), "d").count() == 0
     assert records.write_records(none, scratch, "doc_id", records.read_tokenizer()).count() == 0
+
+
+def test_scores_leave_other_columns_alone(spark):
+    features, weights = np.array([toxicity.BIAS]), np.array([-2.0])
+    docs = spark.createDataFrame([(1, "some words", 9.5, "x"), (2, None, None, "y")], "doc_id long, text string, Score double, score_ string")
+    kept = toxicity.without_label(docs, (features, weights))
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == sorted(map(tuple, docs.collect()))
+    scored = toxicity.score(docs, (features, weights))
+    assert scored.columns == ["doc_id", "text", "score_", "score"]
+    assert {round(r["score"], 3) for r in scored.collect()} == {0.119}
+    assert toxicity.without_label(docs.limit(0), (features, weights)).count() == 0
