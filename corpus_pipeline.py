@@ -17,7 +17,7 @@ from reviewlake.llm.tables import Workspace, stored_order
 def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that a model trained on the labelled ones calls toxic."""
     model = toxicity.train_on_labels(spark, tables_dir)
-    return toxicity.score(docs, model).where("score < 0.5").drop("score")
+    return toxicity.without_label(docs, model)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
