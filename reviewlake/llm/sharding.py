@@ -1,55 +1,93 @@
 """Deal documents over shards of equal size, keeping linked documents together.
 
 Balanced label propagation: documents start anywhere, and in each round those that are linked move
-to the shard where most of their neighbours are, as far as that shard's quota allows. What remains
-uneven is then settled with documents that have no links. Only DataFrame functions are used.
+to the shard where most of their neighbours are, as far as that shard's quota allows. Full shards
+exchange documents. What remains uneven is then settled with documents that have no links. Only
+DataFrame functions are used.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.llm.tables import Workspace, in_order, with_positions
 
 SHARDS = 24
-ROUNDS = 8
+SETTLED = 0.001  # rounds end when they move no larger share of the linked documents
 
 
-def propagate_labels(workspace: Workspace, blocks: DataFrame, shards: int, capacity: int) -> DataFrame:
+def admitted_shares(flows: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """The share of those who want to move to each shard that can be let in.
+
+    ``flows[i, j]`` documents want to go from shard i to shard j. A shard has place for ``room``
+    more and for as many as leave it, so full shards can still exchange documents. Everyone is
+    admitted at first, and shares are then lowered until no shard gets more than it has place for.
+    """
+    share = np.ones(len(room))
+    wanted = np.maximum(flows.sum(axis=0), 1)
+    while True:
+        lowered = np.minimum(share, (room + flows @ share) / wanted)
+        if (share - lowered).max(initial=0) < 1e-4:
+            return lowered
+        share = lowered
+
+
+def propagate_labels(
+    workspace: Workspace, blocks: DataFrame, shards: int, capacity: int, links: DataFrame | None = None
+) -> DataFrame:
     """Move blocks of linked documents until each group sits together or quotas stop it.
 
     A row of ``blocks`` stands for the ``n`` documents of one ``group`` that started in the shard
     ``home``; they move as one, to ``shard``. A group is drawn to the shard that holds most of it
-    among those with room left. If more ask for a place than there is room, a fixed share of them,
-    picked by hash, is let in. Only sums per shard ever leave the tasks.
+    and of the groups it is linked to: ``links`` has ``group``, ``neighbour`` and ``weight``, in
+    both directions. Every other round looks only at shards with room left, which lets groups
+    settle for another shard when the first one stays full. If more ask for a place than there
+    is, a share of them, picked by hash, is let in. Only sums per pair of shards leave the tasks.
     """
     blocks = workspace.save(blocks.withColumn("shard", F.col("home")), "blocks-0")
-    for turn in range(1, ROUNDS + 1):
-        held = blocks.groupBy("group", "shard").agg(F.sum("n").alias("rows"))
+    total = blocks.agg(F.sum("n")).first()[0] or 0
+    turn = saved = quiet = 0
+    while total and quiet < 2:
+        turn += 1
+        held = blocks.groupBy("group", "shard").agg(F.sum("n").cast("double").alias("rows"))
         load = {row["shard"]: row["rows"] for row in held.groupBy("shard").agg(F.sum("rows").alias("rows")).collect()}
-        room = [max(capacity - load.get(s, 0), 0) for s in range(shards)]
+        room = np.array([max(capacity - load.get(s, 0), 0) for s in range(shards)])
+        turns_to = held
+        if links is not None:
+            around = links.join(held.withColumnRenamed("group", "neighbour"), "neighbour")
+            pulled = around.select("group", "shard", (F.col("rows") * F.col("weight")).alias("rows"))
+            turns_to = held.union(pulled).groupBy("group", "shard").agg(F.sum("rows").alias("rows"))
         pull = F.struct("rows", F.xxhash64("group", "shard").alias("draw"), "shard")
-        free = F.element_at(F.lit(room), F.col("shard") + 1) > 0
-        top = held.where(free).groupBy("group").agg(F.max(pull).alias("top"))
-        own = held.select("group", "shard", pull.alias("own"))
+        free = F.lit(True) if turn % 2 else F.element_at(F.lit([bool(r > 0) for r in room]), F.col("shard") + 1)
+        top = turns_to.where(free).groupBy("group").agg(F.max(pull).alias("top"))
+        own = turns_to.select("group", "shard", pull.alias("own"))
+        ahead = F.when(free, F.col("top") > F.col("own")).otherwise(F.col("top.rows") >= F.col("own.rows"))
+        if links is not None:  # neighbours that moved at once would only change places
+            ahead &= F.pmod(F.xxhash64(F.lit(turn), "group"), F.lit(2)) == 0
         asked = workspace.save(
             blocks.join(own, ["group", "shard"])
             .join(top, "group", "left")
-            .withColumn("target", F.when(F.col("top") > F.col("own"), F.col("top.shard")))
+            .withColumn("target", F.when(ahead, F.col("top.shard")))
             .drop("own", "top"),
             "asked",
         )
-        wanted = {row["target"]: row["n"] for row in asked.where("target IS NOT NULL").groupBy("target").agg(F.sum("n").alias("n")).collect()}
-        if not wanted:
+        flows = np.zeros((shards, shards))
+        for row in asked.where("target IS NOT NULL").groupBy("shard", "target").agg(F.sum("n").alias("n")).collect():
+            flows[row["shard"], row["target"]] = row["n"]
+        share = admitted_shares(flows, room)
+        if (flows @ share).sum() <= SETTLED * total:
+            quiet += 1
             workspace.drop("asked")
-            break
-        share = [min(1.0, room[s] / wanted[s]) if s in wanted else 0.0 for s in range(shards)]
+            continue
+        quiet = 0
         draw = F.pmod(F.xxhash64(F.lit(turn), "group", "home"), F.lit(1 << 20)) / (1 << 20)
-        admitted = F.col("target").isNotNull() & (draw < F.element_at(F.lit(share), F.col("target") + 1))
+        admitted = F.col("target").isNotNull() & (draw < F.element_at(F.lit(share.tolist()), F.col("target") + 1))
         moved = asked.withColumn("shard", F.when(admitted, F.col("target")).otherwise(F.col("shard"))).drop("target")
         blocks = workspace.save(moved, f"blocks-{turn}")
-        workspace.drop("asked", f"blocks-{turn - 1}")
+        workspace.drop("asked", f"blocks-{saved}")
+        saved = turn
     return blocks
 
 
@@ -93,31 +131,34 @@ def _even_out(placed: DataFrame, shards: int) -> DataFrame:
     )
 
 
-def balanced_shards(workspace: Workspace, rows: DataFrame, group: str, shards: int = SHARDS) -> DataFrame:
+def balanced_shards(
+    workspace: Workspace, rows: DataFrame, group: str, shards: int = SHARDS, links: DataFrame | None = None
+) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot`` (the row's number in its shard, from 0) to ``rows``.
 
-    Rows with the same value of ``group`` are linked; those with null are not linked to any. The
+    Rows with the same value of ``group`` are linked; those with null are not linked to any. With
+    ``links`` (``group``, ``neighbour``, ``weight``), so are rows of different groups. The
     shards' row counts are at most one apart. Groups stay whole as far as that allows; one that
-    is larger than a shard fills several.
+    is larger than a shard fills several. Input columns named ``shard`` or ``slot`` are replaced.
     """
-    home = F.pmod(F.xxhash64("_row"), F.lit(shards)).cast("int")
-    stored = workspace.save(rows.withColumn("_row", F.monotonically_increasing_id()).withColumn("home", home), "rows")
+    kept = F.struct(*(rows[c] for c in rows.columns if c.lower() not in ("shard", "slot")))
+    numbered = rows.select(kept.alias("kept"), F.col(group).alias("group"), F.monotonically_increasing_id().alias("id"))
+    home = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
+    stored = workspace.save(numbered.withColumn("home", home), "rows")
     capacity = -(-stored.count() // shards)
-    sizes = stored.where(F.col(group).isNotNull()).groupBy(F.col(group).alias("group"), "home").agg(F.count("*").alias("n"))
-    linked = workspace.save(sizes.groupBy("group").agg(F.sum("n").alias("all")).where("all > 1").select("group"), "linked")
-    blocks = propagate_labels(workspace, sizes.join(linked, "group"), shards, capacity)
-    settled = stored.join(
-        blocks.select(F.col("group").alias(group), "home", "shard"), [group, "home"], "left"
-    ).select(
-        *(stored[c] for c in rows.columns),
-        "_row",
-        F.coalesce("shard", "home").alias("shard"),
-        F.col("shard").isNull().alias("_free"),
+    sizes = stored.where("group IS NOT NULL").groupBy("group", "home").agg(F.count("*").alias("n"))
+    linked = sizes.groupBy("group").agg(F.sum("n").alias("all")).where("all > 1").select("group")
+    if links is not None:
+        links = workspace.save(links.where("group != neighbour"), "links")
+        linked = linked.union(links.select("group")).distinct()
+    blocks = propagate_labels(workspace, sizes.join(workspace.save(linked, "linked"), "group"), shards, capacity, links)
+    settled = stored.join(blocks.select("group", "home", "shard"), ["group", "home"], "left").select(
+        "kept", "group", "id", F.coalesce("shard", "home").alias("shard"), F.col("shard").isNull().alias("free")
     )
     # Rows without links come last in their shard, so they are the ones to be moved.
-    order = [F.col("shard"), F.col("_free"), F.col(group), F.col("_row")]
-    placed = with_positions(in_order(workspace, settled, order, "placed")).drop("part", "row", "_free", "_row")
-    return _even_out(placed, shards)
+    order = [F.col(c) for c in ("shard", "free", "group", "id")]
+    placed = with_positions(in_order(workspace, settled, order, "placed")).select("kept", "shard", "position")
+    return _even_out(placed, shards).select("kept.*", "shard", "slot")
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
