@@ -1,13 +1,13 @@
 """Find credentials in texts and tell live-looking ones from copied examples by who has them.
 
-Patterns find candidates. A key from a tutorial turns up with many owners, a real one with a single
-owner. So every candidate's value is hashed and counted over the whole corpus by distinct owners and
-repositories. Only DataFrame functions are used.
+Patterns find candidates. A key from a tutorial turns up with many owners or all over one owner's
+repositories, a real one in few places of a single owner. So every candidate's value is hashed and
+counted over the whole corpus by distinct owners and repositories. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlake.llm.tables import Workspace
@@ -20,46 +20,58 @@ KINDS = [
     ("hex", r"([0-9a-f]{24,})", 1, 24),
 ]
 COPIED_OWNERS = 3  # a value that so many owners have is an example
+COPIED_REPOSITORIES = 10  # and so is one in so many repositories, whoever owns them
 
-_SPAN = "struct<start: bigint, rank: int, stop: bigint, kind: string, from: bigint, value: string>"
+_NO_SPANS = "array<struct<start: bigint, rank: int, stop: bigint, kind: string>>"
 
 
-def _spans_of_kind(text: Column, rank: int) -> Column:
-    """All matches of one kind as an array of spans, in code points.
+def _matches(text: Column, rank: int) -> Column:
+    """All matches of one kind in the order of the text, each with the length of the gap before it.
 
-    ``split`` gives the texts between the matches, so the lengths of both, added up, tell where
-    each match lies. ``from`` is where the credential itself starts and ``value`` its digest.
+    ``inner`` is the length of the credential at the match's end, and ``value`` its digest.
     """
-    kind, pattern, group, least = KINDS[rank]
+    _, pattern, group, _ = KINDS[rank]
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"))
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
-
-    def add(state: Column, pair: Column) -> Column:
-        match = F.coalesce(pair["match"], F.lit(""))
-        value = F.regexp_extract(match, pattern, group)
-        first = state["at"] + F.length(pair["gap"])
-        stop = first + F.length(match)
-        span = F.struct(
-            first.alias("start"),
+    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+
+    def measured(pair: Column, nth: Column) -> Column:
+        value = F.regexp_extract(pair["match"], pattern, group)
+        return F.struct(
             F.lit(rank).alias("rank"),
-            stop.alias("stop"),
-            F.lit(kind).alias("kind"),
-            (stop - F.length(value)).alias("from"),
+            nth.alias("nth"),
+            F.length(pair["gap"]).alias("gap"),
+            F.length(pair["match"]).alias("size"),
+            F.length(value).alias("inner"),
             F.sha2(value, 256).alias("value"),
-        ).cast(_SPAN)
-        spans = F.when(F.length(value) >= least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(stop.alias("at"), spans.alias("spans"))
+        )
+
+    return F.transform(F.arrays_zip(gaps.alias("gap"), found.alias("match")), measured)
 
-    return F.when(F.size(found) > 0, F.aggregate(pairs, start, add, lambda s: s["spans"])).otherwise(
-        F.array().cast(f"array<{_SPAN}>")
-    )
 
+def candidate_spans(scanned: DataFrame) -> DataFrame:
+    """One row per credential that the patterns found, with its place in code points.
 
-def candidate_spans(text: Column) -> Column:
-    """The credentials that the patterns find in a text, ordered by start and kind."""
-    whole = F.coalesce(text, F.lit(""))
-    return F.array_sort(F.concat(*(_spans_of_kind(whole, rank) for rank in range(len(KINDS)))))
+    ``scanned`` has ``row_id`` and ``found``, the matches of each text. Running totals of gaps and
+    matches tell where each match lies; ``from`` is where the credential itself starts.
+    """
+    others = [c for c in scanned.columns if c != "found"]
+    # Rows of one text stay together from here to where its spans are gathered again.
+    matches = scanned.where(F.size("found") > 0).select(*others, F.inline("found")).repartition("row_id")
+    sofar = Window.partitionBy("row_id", "rank").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
+    least, kinds = F.lit([kind[3] for kind in KINDS]), F.lit([kind[0] for kind in KINDS])
+    return (
+        matches.withColumn("stop", F.sum(F.col("gap") + F.col("size")).over(sofar))
+        .where(F.col("inner") >= F.element_at(least, F.col("rank") + 1))
+        .select(
+            *others,
+            (F.col("stop") - F.col("size")).alias("start"),
+            "rank",
+            "stop",
+            F.element_at(kinds, F.col("rank") + 1).alias("kind"),
+            (F.col("stop") - F.col("inner")).alias("from"),
+            "value",
+        )
+    )
 
 
 def ownership(candidates: DataFrame) -> DataFrame:
@@ -79,28 +91,34 @@ def find_secrets(
     """Candidates of every row of ``docs``, classified by their ownership in the whole corpus.
 
     Returns one row per row: ``key``, ``spans`` (what the patterns found) and ``judged``, an array
-    of ``start``, ``stop`` and ``kind`` of the credentials alone: ``live`` if a single owner has
-    the value, ``copied`` from ``COPIED_OWNERS`` owners on. Values between the two are left open.
-    Null texts are empty; null owners or repositories count as one of their own.
+    of ``start``, ``stop`` and ``kind`` of the credentials alone: ``copied`` if the value has
+    ``COPIED_OWNERS`` owners or is in ``COPIED_REPOSITORIES`` repositories, else ``live`` if it has
+    a single owner. Other values are left open. Null texts are empty; null owners or repositories
+    count as one of their own.
     """
+    whole = F.coalesce(F.col(text), F.lit(""))
+    found = F.concat(*(_matches(whole, rank) for rank in range(len(KINDS))))
     scanned = workspace.save(
-        docs.select(F.col(key).alias("key"), owner.alias("owner"), repository.alias("repository"), candidate_spans(F.col(text)).alias("spans"))
+        docs.select(F.col(key).alias("key"), owner.alias("owner"), repository.alias("repository"), found.alias("found"))
         .withColumn("row_id", F.monotonically_increasing_id()),
-        "spans",
+        "matches",
     )
-    candidates = scanned.select("row_id", "owner", "repository", F.inline("spans"))
-    counted = workspace.save(ownership(candidates), "ownership")
-    kind = F.when(F.col("owners") == 1, "live").when(F.col("owners") >= COPIED_OWNERS, "copied")
-    judged = (
-        candidates.select("row_id", F.col("from").alias("start"), "stop", "value")
-        .join(counted, "value")
-        .withColumn("kind", kind)
-        .where("kind IS NOT NULL")
+    candidates = workspace.save(candidate_spans(scanned.drop("key")), "spans")
+    copied = (F.col("owners") >= COPIED_OWNERS) | (F.col("repositories") >= COPIED_REPOSITORIES)
+    kind = F.when(copied, "copied").when(F.col("owners") == 1, "live")
+    counted = ownership(candidates).select("value", kind.alias("verdict"))
+    gathered = (
+        candidates.join(counted, "value")
         .groupBy("row_id")
-        .agg(F.collect_set(F.struct("start", "stop", "kind")).alias("judged"))
+        .agg(
+            F.array_sort(F.collect_list(F.struct("start", "rank", "stop", "kind"))).alias("spans"),
+            F.collect_set(F.when(F.col("verdict").isNotNull(), F.struct(F.col("from").alias("start"), "stop", F.col("verdict").alias("kind")))).alias("judged"),
+        )
     )
     nothing = F.array().cast("array<struct<start: bigint, stop: bigint, kind: string>>")
-    return scanned.join(judged, "row_id", "left").select("key", "spans", F.coalesce("judged", nothing).alias("judged"))
+    return scanned.select("key", "row_id").join(gathered, "row_id", "left").select(
+        "key", F.coalesce("spans", F.array().cast(_NO_SPANS)).alias("spans"), F.coalesce("judged", nothing).alias("judged")
+    )
 
 
 def _listed(spans: Column) -> Column:
@@ -108,15 +126,14 @@ def _listed(spans: Column) -> Column:
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Credentials in every document, with its source as owner and source and language as repository.
+    """Credentials in every document, with its source as owner and each distinct text as a repository.
 
     One row per document: ``doc_id``, ``n_assign``, ``n_access`` and ``n_hex`` (pattern matches by
     kind), ``base_sha256`` (digest of their ``kind:start:end`` list), ``spans`` (that list with
     the ``live`` and ``copied`` credentials added), ``n_live`` and ``n_copied``.
     """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    repository = F.concat_ws("/", "source", "lang")
-    found = find_secrets(Workspace(spark, "secrets"), docs, "doc_id", F.col("source"), repository)
+    found = find_secrets(Workspace(spark, "secrets"), docs, "doc_id", F.col("source"), F.md5("text"))
 
     def count(spans: str, kind: str) -> Column:
         return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
