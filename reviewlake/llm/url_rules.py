@@ -100,7 +100,7 @@ def judge_urls(
     path are empty.
 
     A URL is looked up under its host and each parent domain for which there are rules at all.
-    Equal URLs are looked up once.
+    Equal URLs are looked up once. Input columns named like an added one are replaced.
     """
     keyed = workspace.save(
         rules.groupBy(_lower(F.col("host")).alias("host"), "path")
@@ -112,7 +112,8 @@ def judge_urls(
         ),
         "rules",
     )
-    split = urls.withColumn("host", url_host(F.col(url))).withColumn("path", url_path(F.col(url)))
+    kept = F.struct(*(urls[c] for c in urls.columns if c.lower() not in ("host", "path", "rule", "verdict")))
+    split = urls.select(url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"), kept.alias("kept"))
     distinct = split.where("host != ''").select("host", "path").distinct()
     labels = F.split("host", r"\.")
     parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.slice(labels, n, F.size(labels)), "."))
@@ -125,7 +126,7 @@ def judge_urls(
         fitting.groupBy("host", "path").agg(F.max_by("rule", F.struct(F.length("rule.name"), "rule.name")).alias("_rule")), "verdicts"
     )
     return split.join(longest, ["host", "path"], "left").select(
-        *(split[c] for c in urls.columns),
+        "kept.*",
         "host",
         "path",
         F.col("_rule.name").alias("rule"),
