@@ -60,9 +60,13 @@ MAPPINGS = (
 
 
 def field_paths(value: Any, prefix: str = "") -> set[str]:
-    """The paths of all leaves: ``a.b`` for nested objects, ``a[].b`` for objects in lists."""
-    if isinstance(value, dict):
-        inner = (field_paths(v, f"{prefix}.{k}" if prefix else k) for k, v in value.items())
+    """The paths of all leaves: ``a.b`` for nested objects, ``a[].b`` for objects in lists.
+
+    Dots, brackets and backslashes in a field's own name get a backslash.
+    """
+    if isinstance(value, dict) and value:
+        names = {k: re.sub(r"([\\.\[\]])", r"\\\1", k) for k in value}
+        inner = (field_paths(v, f"{prefix}.{names[k]}" if prefix else names[k]) for k, v in value.items())
     elif isinstance(value, list) and value:
         inner = (field_paths(v, f"{prefix}[]") for v in value)
     else:
@@ -72,23 +76,34 @@ def field_paths(value: Any, prefix: str = "") -> set[str]:
 
 def layout_fingerprint(paths: set[str] | tuple[str, ...]) -> str:
     """Hash of a set of field paths; their order and the values do not matter."""
-    return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
+    return hashlib.sha256("\n".join(sorted(paths)).encode(errors="surrogatepass")).hexdigest()
+
+
+def _text(value: Any) -> str:
+    """A role or text as stored in a record; halves of broken surrogate pairs become U+FFFD."""
+    if value is not None and not isinstance(value, str):
+        raise TypeError("roles and texts must be strings")
+    return re.sub("[\ud800-\udfff]", "\ufffd", value or "")
 
 
 def canonical_turns(record: dict, mapping: Mapping) -> list[dict[str, str]]:
-    """The turns of a record with the layout of ``mapping``. Missing texts and roles are empty."""
+    """The turns of a record with the layout of ``mapping``. Missing texts and roles are empty.
+
+    Raises ``TypeError`` if a role or text is no string.
+    """
     if mapping.each:
-        rows = [(row.get(mapping.role) or "", row.get(mapping.text) or "") for row in record[mapping.each]]
+        rows = [(_text(row.get(mapping.role)), _text(row.get(mapping.text))) for row in record[mapping.each]]
         return [{"role": mapping.roles.get(role, role), "text": text} for role, text in rows]
-    filled = [(role, [record[name] for name in names if record[name]]) for role, names in mapping.turns]
-    return [{"role": role, "text": "\n\n".join(texts)} for role, texts in filled]
+    filled = [(role, [_text(record[name]) for name in names]) for role, names in mapping.turns]
+    return [{"role": role, "text": "\n\n".join(filter(None, texts))} for role, texts in filled]
 
 
 def with_turns(records: DataFrame, column: str, mappings: tuple[Mapping, ...] = MAPPINGS) -> DataFrame:
     """Add ``fingerprint``, ``layout`` and ``turns`` to rows whose ``column`` is a JSON object.
 
     Records of an unknown layout keep their fingerprint, so that a mapping can be added for them;
-    their ``layout`` and ``turns`` are null. Text that is no JSON object has null in all three.
+    their ``layout`` and ``turns`` are null. So it is if a role or text is no string. Text that is
+    no JSON object, or nested too deeply to be read, has null in all three.
     """
     known = {layout_fingerprint(m.paths): m for m in mappings}
     at = records.columns.index(column)
@@ -98,13 +113,16 @@ def with_turns(records: DataFrame, column: str, mappings: tuple[Mapping, ...] =
     def convert(text: str | None) -> tuple[str | None, str | None, list | None]:
         try:
             record = json.loads(text or "")
-        except ValueError:
+            if not isinstance(record, dict):
+                return None, None, None
+            fingerprint = layout_fingerprint(field_paths(record))
+        except (ValueError, RecursionError):
             return None, None, None
-        if not isinstance(record, dict):
-            return None, None, None
-        fingerprint = layout_fingerprint(field_paths(record))
         mapping = known.get(fingerprint)
-        return (fingerprint, mapping.name, canonical_turns(record, mapping)) if mapping else (fingerprint, None, None)
+        try:
+            return (fingerprint, mapping.name, canonical_turns(record, mapping)) if mapping else (fingerprint, None, None)
+        except TypeError:
+            return fingerprint, None, None
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
