@@ -199,6 +199,57 @@ def test_shards_are_even_and_keep_copies_together(spark, workspace):
     assert (small == 1).mean() > 0.9
 
 
+def test_pairs_end_up_together_when_all_shards_are_full(spark, workspace):
+    rows = spark.range(20_000).select("id", F.when(F.col("id") < 19_000, F.floor(F.col("id") / 2)).alias("link"))
+    dealt = sharding.balanced_shards(workspace, rows, "link", 24).toPandas()
+    counts = dealt.groupby("shard").size()
+    assert counts.max() - counts.min() <= 1
+    assert (dealt.groupby("link").shard.nunique() > 1).mean() < 0.01
+
+
+def test_linked_groups_are_drawn_together(spark, workspace):
+    # Chains of ten documents, each linked to the next one.
+    rows = spark.range(2000).select("id", "id", F.lit("a").alias("Home"), F.lit("b").alias("shard")).toDF("id", "link", "home", "shard")
+    steps = spark.range(2000).where("id % 10 < 9").select("id", (F.col("id") + 1).alias("next"))
+    links = steps.union(steps.select("next", "id")).toDF("group", "neighbour").withColumn("weight", F.lit(1))
+    dealt = sharding.balanced_shards(workspace, rows, "link", 4, links)
+    assert dealt.columns == ["id", "link", "home", "shard", "slot"]
+    found = dealt.toPandas().sort_values("id")
+    counts = found.groupby("shard").size()
+    assert counts.max() - counts.min() <= 1 and set(found.home) == {"a"}
+    shard = found.shard.to_numpy()
+    inside = np.arange(1999) % 10 < 9
+    assert (shard[:-1] != shard[1:])[inside].mean() < 0.4  # 0.75 by chance
+
+
+def plain_secrets(text):
+    found = []
+    for rank, (kind, pattern, group, least) in enumerate(secrets.KINDS):
+        found += [(m.start(), rank, m.end(), kind) for m in re.finditer(pattern, text or "") if len(m[group]) >= least]
+    return sorted(found)
+
+
+def test_secret_spans_against_brute_force(spark, workspace):
+    draw = np.random.default_rng(3)
+    parts = ["é", "😀 ", "secret", "Token", "API_key", '"', "=", ": ", "abc", "deadbeef0123", "AKIA", "ABCDEFGH", "Z9", " ", "password=", "\n"]
+    texts = ["".join(draw.choice(parts, draw.integers(1, 60))) for _ in range(400)] + [None, ""]
+    found = secrets.find_secrets(workspace, spark.createDataFrame(list(enumerate(texts)), "id long, text string"), "id", F.lit("o"), F.col("id"))
+    rows = {r["key"]: [tuple(s) for s in r["spans"]] for r in found.collect()}
+    assert rows == {i: plain_secrets(t) for i, t in enumerate(texts)} and sum(map(len, rows.values())) > 200
+
+
+def test_text_with_very_many_secrets(spark, workspace):
+    rows = spark.range(1).select("id", F.array_join(F.transform(F.sequence(F.lit(1), F.lit(100_000)), lambda i: F.md5(i.cast("string"))), " ").alias("text"))
+    row = secrets.find_secrets(workspace, rows, "id", F.lit("o"), F.lit("r")).first()
+    assert len(row["spans"]) == len(row["judged"]) == 100_000 and row["spans"][-1]["stop"] == 33 * 100_000 - 1
+
+
+def test_value_all_over_one_owner_is_an_example(spark, workspace):
+    rows = spark.range(12).select("id", F.when(F.col("id") < 10, "token=example1").otherwise("token=private2").alias("text"))
+    found = secrets.find_secrets(workspace, rows, "id", F.lit("one"), F.col("id")).collect()
+    assert {(r["key"] < 10, r["judged"][0]["kind"]) for r in found} == {(True, "copied"), (False, "live")}
+
+
 def test_secrets(spark, workspace):
     key = "AKIA" + "Z9" * 10
     rows = [(1, f'é Password: "abc123x" {key}', "a"), (2, "token=ab secret=q1w2e3", "b"), (3, None, "a"), (4, key, "b"), (5, key, "c")]
@@ -226,6 +277,15 @@ def test_url_rules_against_brute_force(spark, workspace):
     assert sorted(map(tuple, found.collect()), key=str) == sorted(map(judged, urls), key=str)
 
 
+def test_url_columns_with_clashing_names_are_replaced(spark, workspace):
+    pages = spark.createDataFrame([("http://a.net/x", 1, "p", 2.5), (None, 2, "q", None)], "url string, Host int, path string, other double")
+    rules = spark.createDataFrame(url_rules.RULES, "host string, path string, verdict string")
+    found = url_rules.judge_urls(workspace, pages, rules)
+    assert found.columns == ["url", "other", "host", "path", "rule", "verdict"]
+    assert sorted(map(tuple, found.collect()), key=str) == [("http://a.net/x", 2.5, "a.net", "/x", "net/", "block"), (None, None, "", "", None, "allow")]
+    assert url_rules.judge_urls(workspace, pages.limit(0), rules).count() == 0
+
+
 def test_fingerprints_follow_edits(docs):
     edited = docs.withColumn("edited", F.concat(F.lit("A new start. "), F.coalesce("text", F.lit(""))))
     found = hashing.add_fingerprints(edited, {"text": "one", "edited": "two"}).withColumn("near", hashing.likeness(F.col("one"), F.col("two")))
@@ -251,6 +311,26 @@ def test_chat_layouts_and_template(spark):
     assert [chats.unescape(text[r["start"] : r["stop"]]) for r in learned] == [tricky]
 
 
+def test_broken_chat_records_do_not_stop_others(spark):
+    lines = {
+        '{"prompt": 5, "response": "x"}': None,
+        '{"prompt": "a \\ud83d", "response": "\\ud83d\\ude00"}': [("user", "a \ufffd"), ("assistant", "😀")],
+        '{"messages[]": {"role": "user", "content": "x"}}': None,
+        '{"messages[].role": "user", "messages[].content": "x"}': None,
+        '{"messages": [{"role": {}, "content": "x"}, {"role": "user", "content": "y"}]}': None,
+        '{"\\ud83d": 1}': None,
+        "[" * 100_000: None,
+        '{"a":' * 5_000 + "1" + "}" * 5_000: None,
+        "{}": None,
+        '{"prompt": null, "response": ""}': [("user", ""), ("assistant", "")],
+    }
+    found = chats.with_turns(spark.createDataFrame([(line,) for line in lines], "record string"), "record")
+    turns = {r["record"]: r["turns"] and [tuple(t) for t in r["turns"]] for r in found.collect()}
+    assert turns == lines
+    assert chats.chat_report(found.select("record", F.lit(1).alias("id")), "id", "record").count() == len(lines)
+    assert chats.chat_report(found.select("record", F.lit(1).alias("id")).limit(0), "id", "record").count() == 0
+
+
 def test_empty_tables(docs, workspace, scratch):
     none = docs.where("false")
     assert near_duplicates.similar_documents(workspace, none, "doc_id").count() == 0
