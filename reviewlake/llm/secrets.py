@@ -22,7 +22,8 @@ KINDS = [
 COPIED_OWNERS = 3  # a value that so many owners have is an example
 COPIED_REPOSITORIES = 10  # and so is one in so many repositories, whoever owns them
 
-_NO_SPANS = "array<struct<start: bigint, rank: int, stop: bigint, kind: string>>"
+_MATCHES = "array<struct<rank: int, nth: int, gap: int, size: int, inner: int, value: string>>"
+_SPANS = "array<struct<start: bigint, rank: int, stop: bigint, kind: string>>"
 
 
 def _matches(text: Column, rank: int) -> Column:
@@ -45,7 +46,8 @@ def _matches(text: Column, rank: int) -> Column:
             F.sha2(value, 256).alias("value"),
         )
 
-    return F.transform(F.arrays_zip(gaps.alias("gap"), found.alias("match")), measured)
+    matches = F.transform(F.arrays_zip(gaps.alias("gap"), found.alias("match")), measured)
+    return F.when(F.size(found) > 0, matches).otherwise(F.array().cast(_MATCHES))  # most texts need no split
 
 
 def candidate_spans(scanned: DataFrame) -> DataFrame:
@@ -117,7 +119,7 @@ def find_secrets(
     )
     nothing = F.array().cast("array<struct<start: bigint, stop: bigint, kind: string>>")
     return scanned.select("key", "row_id").join(gathered, "row_id", "left").select(
-        "key", F.coalesce("spans", F.array().cast(_NO_SPANS)).alias("spans"), F.coalesce("judged", nothing).alias("judged")
+        "key", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"), F.coalesce("judged", nothing).alias("judged")
     )
 
 
