@@ -3,6 +3,8 @@
 All texts, credentials, chat turns and damaged records in this file are made up for the tests.
 """
 
+import hashlib
+import json
 import os
 import re
 
@@ -80,6 +82,30 @@ def test_null_and_repeated_ids_do_not_make_texts_similar(spark, workspace):
     assert sorted(map(tuple, kept), key=str) == sorted(expected, key=str)
 
 
+def test_similar_texts_against_brute_force(spark, workspace):
+    draw = np.random.default_rng(5)
+    texts = []
+    for family in range(80):
+        words = [f"f{family}w{i}" for i in draw.integers(0, 500, 120)]
+        for edits in (0, 1, 1, 2, 3, 4, 6):
+            edited = list(words)
+            for at in draw.integers(0, 120, edits):
+                edited[at] = f"x{draw.integers(1 << 30)}"
+            texts.append(" ".join(edited))
+    sets = [{tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in map(str.split, texts)]
+    links, first = [0] * len(texts), list(range(len(texts)))
+    pairs = [(i, j) for i in range(len(texts)) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    for i, j in pairs:
+        links[i] += 1
+        links[j] += 1
+        low, high = sorted((first[i], first[j]))
+        first = [low if f == high else f for f in first]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.similar_documents(workspace, docs, "doc_id").toPandas().sort_values("key")
+    assert len(pairs) > 300 and found.n_links.sum() >= 0.99 * sum(links) and (found.n_links <= links).all()
+    assert (found.class_key == first).mean() > 0.99
+
+
 def test_large_group_of_near_copies_is_counted_in_blocks(spark, workspace):
     rows = [(i, BASE + f" end{i}") for i in range(450)]
     found = near_duplicates.similar_documents(workspace, spark.createDataFrame(rows, "doc_id long, text string"), "doc_id")
@@ -97,6 +123,30 @@ def test_benchmark_passages(spark, docs, workspace):
     assert sorted(r["doc_id"] for r in clean.collect()) == [3, 4, 5, 6, 7, 10, 11]
 
 
+def test_benchmark_overlap_against_brute_force(spark, scratch):
+    draw = np.random.default_rng(7)
+    texts = [" ".join(draw.choice(["A", "b", "c,"], draw.integers(0, 400))) for _ in range(80)] + [None, "", "--"]
+    items = {"p": " ".join(draw.choice(["a", "b"], 12)), "q": "C b c", "r": None, "s": "", "t": texts[3][:60], "u": texts[4][20:60]}
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame(list(items.items()), "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    windows = {}
+    for item, text in items.items():
+        words = plain_words(text)
+        windows[item] = {tuple(words[i : i + 10]) for i in range(max(len(words) - 9, 1))} - {()}
+    expected = set()
+    for key, text in enumerate(texts):
+        words, hit, names = plain_words(text), set(), set()
+        for item, own in windows.items():
+            for window in own:
+                for i in range(len(words) - len(window) + 1):
+                    if tuple(words[i : i + len(window)]) == window:
+                        hit.update(range(i, i + len(window)))
+                        names.add(item)
+        expected.add((key, len(words), len(hit), len(names), hashlib.sha256(",".join(sorted(names)).encode()).hexdigest(), bool(hit)))
+    found = decontamination.benchmark_overlap(spark, scratch)
+    assert {tuple(r) for r in found.select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated").collect()} == expected
+
+
 def test_passages_are_found_in_several_passes(spark, docs, workspace, monkeypatch):
     monkeypatch.setattr(decontamination, "PASS_CHARS", 40)
     words = BASE.split()
@@ -311,6 +361,20 @@ def test_chat_layouts_and_template(spark):
     assert [chats.unescape(text[r["start"] : r["stop"]]) for r in learned] == [tricky]
 
 
+def test_chat_report_against_plain_digests(spark):
+    draw = np.random.default_rng(9)
+    parts = ["<|", "|>", "\\", "im_end", "<", "|", "\n", "é", "😀", '"', "assistant", " "]
+    chat = [[(str(draw.choice(["user", "assistant", "system"])), "".join(draw.choice(parts, draw.integers(0, 12)))) for _ in range(n % 5)] for n in range(1, 200)]
+    chat = [turns for turns in chat if turns]
+    records = [(i, json.dumps({"messages": [{"role": r, "content": t} for r, t in turns]})) for i, turns in enumerate(chat)]
+    expected = set()
+    for i, turns in enumerate(chat):
+        told, learned = "".join(f"{r}\n{t}\n" for r, t in turns), "".join(t for r, t in turns if r == "assistant")
+        expected.add((i, len(turns), hashlib.sha256(told.encode()).hexdigest(), len(learned), hashlib.sha256(learned.encode()).hexdigest()))
+    found = chats.chat_report(spark.createDataFrame(records, "id long, record string"), "id", "record")
+    assert {tuple(r) for r in found.select("id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256").collect()} == expected
+
+
 def test_broken_chat_records_do_not_stop_others(spark):
     lines = {
         '{"prompt": 5, "response": "x"}': None,
