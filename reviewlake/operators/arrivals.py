@@ -27,10 +27,13 @@ MAX_BROADCAST_RANGES = 1_000_000
 LATE_AFTER_SECONDS = 3600
 
 
-def record_lateness(messages: DataFrame, offsets_per_range: int = OFFSETS_PER_RANGE) -> DataFrame:
+def record_lateness(
+    messages: DataFrame, offsets_per_range: int = OFFSETS_PER_RANGE, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Each record with ``lateness_seconds``: how far its timestamp trails the latest earlier one.
 
-    NULL for the first record of a partition; negative values mean the record is ahead.
+    NULL for the first record of a partition; negative values mean the record is ahead. ``keep``
+    names further columns to pass on.
     """
     keys = ["topic", "partition"]
     records = messages.select(
@@ -38,6 +41,7 @@ def record_lateness(messages: DataFrame, offsets_per_range: int = OFFSETS_PER_RA
         "offset",
         "timestamp",
         F.floor(F.col("offset") / F.lit(offsets_per_range)).alias("range"),
+        *keep,
     )
     before_in_range = (
         Window.partitionBy(*keys, "range").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
@@ -58,6 +62,7 @@ def record_lateness(messages: DataFrame, offsets_per_range: int = OFFSETS_PER_RA
         ((F.unix_micros(latest) - F.unix_micros("timestamp")) / F.lit(1e6)).alias(
             "lateness_seconds"
         ),
+        *keep,
     )
 
 

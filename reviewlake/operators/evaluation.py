@@ -392,6 +392,7 @@ def leaderboard(runs: DataFrame, pred: DataFrame, weights: DataFrame) -> DataFra
     finished = runs.where(F.col("status") == "FINISHED").select(
         "run_id", "model_name", "spec_order", "product_category", "train_rows"
     )
+    pred = pred.join(finished, "run_id", "left_semi")
     metrics = classification_metrics(pred)
     auc = macro_auc(binary_auc(pred))
     top = top_feature(importance_from_weights(weights))

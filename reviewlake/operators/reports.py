@@ -17,6 +17,7 @@ from reviewlake.functions.numbers import rounded_mean, rounded_ratio
 from reviewlake.schema import SILVER_FIELDS
 
 NUMERIC_COLUMNS = ["star_rating", "helpful_votes", "total_votes", "review_length"]
+HEADLINES = ["total_records", "distinct_reviews", "distinct_products", "distinct_customers"]
 STAT_NAMES = ["count", "mean", "stddev", "min", "max"]
 
 # Output schemas of the reports, used to read their CSV files back.
@@ -58,9 +59,8 @@ def summary(silver: DataFrame) -> DataFrame:
         distinct_with_null("product_id").alias("distinct_products"),
         distinct_with_null("customer_id").alias("distinct_customers"),
     )
-    names = ["total_records", "distinct_reviews", "distinct_products", "distinct_customers"]
-    return wide.select(*[F.col(n).cast("bigint").alias(n) for n in names]).unpivot(
-        [], names, "metric", "value"
+    return wide.select(*[F.col(n).cast("bigint").alias(n) for n in HEADLINES]).unpivot(
+        [], HEADLINES, "metric", "value"
     )
 
 

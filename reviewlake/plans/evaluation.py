@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.operators import evaluation as ev
+from reviewlake.operators import intervals
 from reviewlake.session import scratch_path
 from reviewlake.sources.tables import load_table
 
@@ -29,6 +30,11 @@ def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.classification_metrics(_pred(spark, tables_dir))
 
 
+def metric_intervals(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Accuracy and F1 of each run with a 95 % confidence interval, to tell real differences from chance."""
+    return intervals.metric_intervals(_pred(spark, tables_dir), seed=seed)
+
+
 def binary_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact one-versus-rest ROC AUC of each class in each run."""
     return ev.binary_auc(_pred(spark, tables_dir))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.operators import clean
 from reviewlake.operators import features as feat
-from reviewlake.operators import reports
+from reviewlake.operators import load_history, reports
 from reviewlake.plans import features as _features
 from reviewlake.plans import ingest as _ingest
 from reviewlake.plans import silver_reports as _reports
@@ -56,19 +56,37 @@ EDA_REPORTS = {
 }
 
 
+# Rows of each report that are printed.
+DISPLAYED_ROWS = 20
+
+
 def _display_order(name: str) -> list:
-    """Sort order of each report inside its CSV file (display only)."""
-    orders = {
-        "missing_values": [F.col("missing_count").desc()],
-        "rating_distribution": [F.col("star_rating").asc_nulls_first()],
-        "verified_distribution": [F.col("count").desc()],
-        "vine_distribution": [F.col("count").desc()],
-        "monthly_reviews": [F.col("review_month").asc_nulls_first()],
-        "top_products": [F.col("count").desc(), F.col("product_id")],
-        "top_customers": [F.col("count").desc(), F.col("customer_id").asc_nulls_first()],
-        "avg_votes_by_rating": [F.col("star_rating").asc_nulls_first()],
-    }
-    return orders.get(name, [])
+    """Sort order of each report for readers; no two rows of a report tie."""
+    if name in ("summary", "numeric_stats"):
+        label, names = ("metric", reports.HEADLINES) if name == "summary" else ("summary", reports.STAT_NAMES)
+        return [F.array_position(F.array(*map(F.lit, names)), F.col(label))]
+    first, second = reports.report_schema(name).names[:2]
+    by_name = F.col(first).asc_nulls_first()
+    return [by_name] if name in ("rating_distribution", "monthly_reviews", "avg_votes_by_rating") else [F.desc(second), by_name]
+
+
+def show_reports(found: dict[str, DataFrame], parallel: int = 4) -> DataFrame:
+    """Print the first rows of each report under its own heading, text uncut, and return what was printed.
+
+    One row per printed row: ``report_name``, ``position`` in the report, ``row_key`` (its first column as
+    text) and ``row_value`` (its second as a number).
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        tops = pool.map(lambda name: found[name].orderBy(*_display_order(name)).take(DISPLAYED_ROWS), found)
+    printed = []
+    for (name, report), rows in zip(found.items(), tops):
+        print(f"\n=== {name} ===")
+        report.sparkSession.createDataFrame(rows, report.schema).show(DISPLAYED_ROWS, truncate=False)
+        for position, row in enumerate(rows, 1):
+            key, value = (None if cell is None else kind(cell) for kind, cell in zip((str, float), row))
+            printed.append((name, position, key, value))
+    session = next(iter(found.values())).sparkSession
+    return session.createDataFrame(printed, "report_name string, position int, row_key string, row_value double")
 
 
 def write_eda_reports(
@@ -84,20 +102,14 @@ def write_eda_reports(
     require_rows(silver, "the silver table")
 
     def write_one(name: str) -> tuple[str, str]:
-        order = _display_order(name)
-        df = EDA_REPORTS[name](silver)
         path = f"{out_dir}/{name}"
-        write_report(df.orderBy(*order) if order else df, path)
+        write_report(EDA_REPORTS[name](silver).orderBy(*_display_order(name)), path)
         return name, path
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         paths = dict(pool.map(write_one, EDA_REPORTS))
     if show:
-        for name, path in paths.items():
-            print(f"\n=== {name} ===")
-            written = read_report(silver.sparkSession, path, reports.report_schema(name))
-            order = _display_order(name)
-            (written.orderBy(*order) if order else written).show(20, truncate=False)
+        show_reports({n: read_report(silver.sparkSession, p, reports.report_schema(n)) for n, p in paths.items()})
     return paths
 
 
@@ -114,6 +126,19 @@ def eda_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     return reduce(DataFrame.unionByName, counts)
 
 
+def report_display(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Print the ten exploratory reports for a reader and return the printed rows; an empty table is refused."""
+    silver = require_rows(load_table(spark, tables_dir, SILVER), "the silver table")
+    return show_reports({name: report(silver) for name, report in EDA_REPORTS.items()})
+
+
+def headline_history(spark: SparkSession, tables_dir: str, history: str | None = None) -> DataFrame:
+    """Headline counts after each review file, from stored sketches; files that ``history`` knows are not read again."""
+    history = history or scratch_path(spark, "headline-history")
+    load_history.add_loads(load_table(spark, tables_dir, TSV_LINES), history)
+    return load_history.headline_history(spark, history)
+
+
 def report_roundtrip(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Write the verified-purchase distribution as a one-file CSV report and read it back."""
     folder = folder or scratch_path(spark, "report")
@@ -359,3 +384,23 @@ UNION ALL SELECT 'top_customers', least(10, count(DISTINCT customer_id)
 UNION ALL SELECT 'avg_votes_by_rating', count(DISTINCT star_rating)
   + max(CASE WHEN star_rating IS NULL THEN 1 ELSE 0 END) FROM review_silver
 """
+
+_DISPLAY_ORDER_SQL = {
+    "summary": ("metric", "value", "list_position(['total_records', 'distinct_reviews', 'distinct_products', 'distinct_customers'], metric)"),
+    "numeric_stats": ("summary", "star_rating", "list_position(['count', 'mean', 'stddev', 'min', 'max'], summary)"),
+    "missing_values": ("column_name", "missing_count", "missing_count DESC, column_name"),
+    "rating_distribution": ("star_rating", "count", "star_rating NULLS FIRST"),
+    "verified_distribution": ("verified_purchase", "count", "count DESC, verified_purchase NULLS FIRST"),
+    "vine_distribution": ("vine", "count", "count DESC, vine NULLS FIRST"),
+    "monthly_reviews": ("review_month", "count", "review_month NULLS FIRST"),
+    "top_products": ("product_id", "count", "count DESC, product_id NULLS FIRST"),
+    "top_customers": ("customer_id", "count", "count DESC, customer_id NULLS FIRST"),
+    "avg_votes_by_rating": ("star_rating", "avg_helpful_votes", "star_rating NULLS FIRST"),
+}
+REPORT_DISPLAY_SQL = "\nUNION ALL ".join(
+    f"""SELECT * FROM (
+  SELECT '{name}' AS report_name, (row_number() OVER (ORDER BY {order}))::INTEGER AS position,
+         {key}::VARCHAR AS row_key, {value}::DOUBLE AS row_value
+  FROM ({getattr(_reports, name.upper() + '_SQL')})) WHERE position <= 20"""
+    for name, (key, value, order) in _DISPLAY_ORDER_SQL.items()
+)

@@ -14,9 +14,10 @@ from reviewlake.operators import evaluation as ev
 from reviewlake.operators import features as feat
 from reviewlake.operators import training as tm
 from reviewlake.operators import training_rows as tr
-from reviewlake.operators import validation
+from reviewlake.operators import permutation, validation
 from reviewlake.plans.jobs import build_gold
-from reviewlake.session import scratch_path
+from reviewlake.schema import FEATURES
+from reviewlake.session import scratch_path, store
 from reviewlake.sources.tables import load_table, table_path
 
 SILVER = "review_silver"
@@ -148,3 +149,10 @@ def trained_feature_importance(spark: SparkSession, tables_dir: str) -> DataFram
             "normalized_importance", "rank",
         )
     )
+
+
+def permutation_importance(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """What each of the five fitted specs loses in F1 when one feature's values are exchanged between test rows."""
+    models = {name.replace("gbt_one_vs_rest", "gbt"): model for name, model in _train(spark, tables_dir).models.items()}
+    split = tr.train_test_split(_training_rows(spark, tables_dir)).where("split = 'test'")
+    return permutation.permutation_importance(models, store(split.select("review_id", "label", *FEATURES), "test-rows"), seed)
