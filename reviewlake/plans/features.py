@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake.operators import clean, drift, past, reports
 from reviewlake.operators import features as feat
-from reviewlake.operators import reports
 from reviewlake.operators import training_rows as tr
 from reviewlake.plans import _sql
+from reviewlake.plans.ingest import DAILY_SILVER_SQL, MESSAGES
 from reviewlake.schema import FEATURES
+from reviewlake.sources.messages import decode_reviews
 from reviewlake.sources.tables import load_table
 
 SILVER = "review_silver"
@@ -90,6 +92,24 @@ def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def gold_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold rows that also tell how product and customer stood before the day of the review."""
+    silver = _silver(spark, tables_dir)
+    gold = feat.gold_features(silver, keep=["review_id", "product_id", "customer_id", "review_date"])
+    known = past.add_past(gold, silver, "product_id", "product")
+    return past.add_past(known, silver, "customer_id", "customer").drop("product_id", "customer_id", "review_date")
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day by day, how far the features of incoming reviews have moved from those of the stored ones."""
+    stored = feat.row_features(_silver(spark, tables_dir))
+    messages = load_table(spark, tables_dir, MESSAGES)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int"))  # in UTC
+    reviews = clean.to_silver(decode_reviews(messages, keep=("timestamp",)), keep=[day.alias("day")])
+    incoming = feat.add_long_review_flag(feat.row_features(reviews, ["day"]), feat.mean_word_count(stored))
+    return drift.feature_drift(incoming, feat.add_long_review_flag(stored))
+
+
 # DuckDB statements stating the same results over a view named review_silver.
 
 _WC = _sql.word_count("review_body")
@@ -159,3 +179,50 @@ CLASS_BALANCE_SQL = (
     f"SELECT split, label, count(*)::BIGINT AS count FROM ({TRAIN_TEST_SPLIT_SQL}) "
     "GROUP BY split, label"
 )
+GOLD_WITH_HISTORY_SQL = f"""
+WITH w AS (SELECT *, {_WC} AS review_word_count FROM review_silver)
+SELECT review_id, star_rating, review_word_count, {_sql.helpfulness()} AS helpfulness_ratio,
+       coalesce(length(review_headline), 0)::INTEGER AS headline_length, {_sql.verified()} AS is_verified,
+       (CASE WHEN review_word_count > (SELECT avg(review_word_count) FROM w) THEN 1 ELSE 0 END)::INTEGER AS is_long_review,
+       CASE WHEN review_date IS NOT NULL THEN count(review_date) OVER product END AS product_reviews_before,
+       CASE WHEN review_date IS NOT NULL THEN avg(star_rating) OVER product END AS product_rating_before,
+       CASE WHEN customer_id IS NULL AND review_date IS NOT NULL THEN 0
+            WHEN review_date IS NOT NULL THEN count(review_date) OVER customer END AS customer_reviews_before,
+       CASE WHEN customer_id IS NOT NULL AND review_date IS NOT NULL THEN avg(star_rating) OVER customer END AS customer_rating_before
+FROM w
+WINDOW product AS (PARTITION BY product_id, review_date IS NULL ORDER BY review_date
+                   RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING),
+       customer AS (PARTITION BY customer_id, review_date IS NULL ORDER BY review_date
+                    RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)
+"""
+
+
+def _long_format(source: str, keep: str = "") -> str:
+    """Each gold column of each row of ``source`` as a row (feature, value)."""
+    words = f"(SELECT avg({_WC}) FROM review_silver)"
+    values = {
+        "star_rating": "star_rating", "review_word_count": _WC, "helpfulness_ratio": _sql.helpfulness(),
+        "headline_length": "coalesce(length(review_headline), 0)", "is_verified": _sql.verified(),
+        "is_long_review": f"(CASE WHEN {_WC} > {words} THEN 1 ELSE 0 END)",
+    }
+    return " UNION ALL ".join(f"SELECT {keep} '{name}' AS feature, ({value})::DOUBLE AS value FROM {source}" for name, value in values.items())
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH arrived AS ({DAILY_SILVER_SQL}),
+i AS ({_long_format('arrived', 'day,')}), s AS ({_long_format('review_silver')}),
+x AS (SELECT feature, value FROM i WHERE value IS NOT NULL UNION SELECT feature, value FROM s WHERE value IS NOT NULL),
+ic AS (SELECT day, feature, value, count(*) AS n FROM i GROUP BY ALL), sc AS (SELECT feature, value, count(*) AS n FROM s GROUP BY ALL),
+g AS (SELECT d.day, x.feature, x.value, coalesce(ic.n, 0) AS a, coalesce(sc.n, 0) AS b
+      FROM (SELECT DISTINCT day FROM i) d CROSS JOIN x
+      LEFT JOIN ic ON ic.day = d.day AND ic.feature = x.feature AND ic.value = x.value
+      LEFT JOIN sc ON sc.feature = x.feature AND sc.value = x.value),
+c AS (SELECT day, feature,
+             abs(sum(a) OVER upto / nullif(sum(a) OVER everything, 0) - sum(b) OVER upto / nullif(sum(b) OVER everything, 0)) AS gap
+      FROM g WINDOW upto AS (PARTITION BY day, feature ORDER BY value), everything AS (PARTITION BY day, feature))
+SELECT i.day, i.feature, count(i.value)::BIGINT AS incoming_rows, avg(i.value) AS incoming_mean,
+       any_value(m.mean) AS silver_mean, any_value(k.distance) AS distance
+FROM i LEFT JOIN (SELECT feature, avg(value) AS mean FROM s GROUP BY feature) m ON m.feature = i.feature
+LEFT JOIN (SELECT day, feature, max(gap) AS distance FROM c GROUP BY day, feature) k ON k.day = i.day AND k.feature = i.feature
+GROUP BY i.day, i.feature
+"""

@@ -56,6 +56,9 @@ EDA_REPORTS = {
 }
 
 
+# Files whose number of skipped lines is logged when lines are published.
+LOGGED_FILES = 100
+
 # Rows of each report that are printed.
 DISPLAYED_ROWS = 20
 
@@ -276,9 +279,13 @@ def publish_tsv(
     Member names are each file's header names verbatim. The message headers carry the line's
     file and line number. Each skipped line (wrong field count) is logged with its file, line
     number and field count by the executor that reads it, and written to ``skipped_path`` when
-    given; the Spark driver logs the number of skipped lines per file.
+    given; the Spark driver logs the number of skipped lines of the files that have most of them.
+    Lines are read twice, once for those to skip and once for the messages.
     """
-    rejects = tsv.rejected_lines(lines)
+    spark = lines.sparkSession
+    staged = scratch_path(spark, "skipped-lines")
+    tsv.rejected_lines(lines).write.parquet(staged)
+    rejects = spark.read.parquet(staged)
 
     def log_skipped(rows):
         skipped_log = logging.getLogger("reviewlake.tsv")
@@ -288,11 +295,15 @@ def publish_tsv(
                 r["line_no"], r["source_file"], r["field_count"], r["header_count"],
             )
 
-    rejects.foreachPartition(log_skipped)
-    if skipped_path:
-        rejects.write.mode("append").parquet(skipped_path)
-    for row in rejects.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).collect():
-        log.warning("Skipped %d lines of %s with a wrong field count", row["n"], row["source_file"])
+    try:
+        rejects.foreachPartition(log_skipped)
+        if skipped_path:
+            rejects.write.mode("append").parquet(skipped_path)
+        per_file = rejects.groupBy("source_file").agg(F.count("*").alias("n"))
+        for row in per_file.orderBy(F.desc("n"), "source_file").take(LOGGED_FILES):
+            log.warning("Skipped %d lines of %s with a wrong field count", row["n"], row["source_file"])
+    finally:
+        remove_own_folder(spark, staged)
     encoded = tsv.encode_reviews(lines).select(
         "value",
         F.array(
