@@ -15,6 +15,10 @@ from reviewlake.functions.dates import month_label
 from reviewlake.functions.flags import verified_flag
 from reviewlake.functions.numbers import rounded_mean, rounded_ratio
 from reviewlake.schema import SILVER_FIELDS
+from reviewlake.session import broadcast_if_small, store
+
+# Repeated review ids are broadcast up to this many; beyond it the join shuffles.
+MAX_BROADCAST_IDS = 2_000_000
 
 NUMERIC_COLUMNS = ["star_rating", "helpful_votes", "total_votes", "review_length"]
 HEADLINES = ["total_records", "distinct_reviews", "distinct_products", "distinct_customers"]
@@ -220,21 +224,15 @@ def latest_review_versions(silver: DataFrame) -> DataFrame:
     """One row per review id: the stored version with the most votes, and how many rows it had.
 
     Versions compare by total votes, then helpful votes, then every other column, NULL lowest,
-    so the choice is deterministic. The pick is a ``max`` over a struct, so Spark combines rows
-    inside each task before the shuffle and a review id with very many rows costs no more than
-    others.
+    so the choice is deterministic. A narrow count finds the repeated ids first, and only their rows are
+    compared. The pick is a ``max`` over a struct, so Spark combines rows inside each task before
+    the shuffle and a review id with very many rows costs no more than others.
     """
-    others = [c for c in silver.columns if c not in ("review_id", "total_votes", "helpful_votes")]
-    key = F.struct(
-        F.col("total_votes").alias("_k1"),
-        F.col("helpful_votes").alias("_k2"),
-        *[F.col(c).alias(f"_k_{c}") for c in others],
-        F.struct(*[F.col(c) for c in silver.columns]).alias("_row"),
-    )
-    best = silver.groupBy(F.col("review_id").alias("_id")).agg(
-        F.max(key).alias("_best"), F.count(F.lit(1)).alias("row_count")
-    )
-    return best.select(
-        *[F.col(f"_best._row.{c}").alias(c) for c in silver.columns],
-        F.col("row_count").cast("bigint"),
-    )
+    counts = silver.groupBy(F.col("review_id").alias("_id")).agg(F.count("*").alias("row_count"))
+    repeated = broadcast_if_small(store(counts.where("row_count > 1"), "repeated-ids"), MAX_BROADCAST_IDS)
+    same = silver["review_id"].eqNullSafe(repeated["_id"])
+    votes = ["total_votes", "helpful_votes"]
+    key = F.struct(*votes, *[c for c in silver.columns if c not in votes])
+    best = silver.join(repeated, same).groupBy("_id", "row_count").agg(F.max(key).alias("_best"))
+    single = silver.join(repeated, same, "left_anti").withColumn("row_count", F.lit(1).cast("bigint"))
+    return single.union(best.select(*[F.col(f"_best.{c}").alias(c) for c in silver.columns], "row_count"))

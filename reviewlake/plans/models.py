@@ -14,7 +14,7 @@ from reviewlake.operators import evaluation as ev
 from reviewlake.operators import features as feat
 from reviewlake.operators import training as tm
 from reviewlake.operators import training_rows as tr
-from reviewlake.operators import permutation, validation
+from reviewlake.operators import permutation, text_model, validation
 from reviewlake.plans.jobs import build_gold
 from reviewlake.schema import FEATURES
 from reviewlake.session import scratch_path, store
@@ -29,7 +29,8 @@ def _training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fit_and_score(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    split = tr.train_test_split(_training_rows(spark, tables_dir))
+    # Stored once with its few narrow columns, so that neither fitting nor scoring reads review bodies again.
+    split = store(tr.train_test_split(_training_rows(spark, tables_dir)), "split")
     train = split.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tr.check_classes(train)
@@ -156,3 +157,22 @@ def permutation_importance(spark: SparkSession, tables_dir: str, seed: int = 42)
     models = {name.replace("gbt_one_vs_rest", "gbt"): model for name, model in _train(spark, tables_dir).models.items()}
     split = tr.train_test_split(_training_rows(spark, tables_dir)).where("split = 'test'")
     return permutation.permutation_importance(models, store(split.select("review_id", "label", *FEATURES), "test-rows"), seed)
+
+
+def rating_from_text(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ratings of the test rows predicted from headline and body alone.
+
+    The model is stored in ``out_dir``, and its metrics join the ``results`` table there. That may be the
+    folder of an earlier ``train_and_select``, to compare it with the specs that see only counts and flags.
+    """
+    out_dir = out_dir or scratch_path(spark, "text-model")
+    silver = load_table(spark, tables_dir, SILVER)
+    gold = feat.gold_features(silver, keep=["review_id", "review_headline", "review_body"])
+    split = tr.train_test_split(tr.training_rows(gold)).select("review_id", "label", "review_headline", "review_body", "split")
+    train = split.where("split = 'train'")
+    classes = tr.check_classes(train)
+    model_path = f"{out_dir}/models/{text_model.NAME}"
+    text_model.fit_text_model(train).write().overwrite().save(model_path)
+    scored = store(text_model.score_texts(tm.load_model(model_path), split.where("split = 'test'")), "text-scores")
+    text_model.record_scores(scored, sum(classes.values()), f"{out_dir}/results")
+    return scored
