@@ -22,7 +22,7 @@ from reviewlake.operators.arrivals import LATE_AFTER_SECONDS, record_lateness
 from reviewlake.schema import REQUIRED_FIELDS
 from reviewlake.session import move_folder, path_exists
 from reviewlake.sources.messages import decode_reviews
-from reviewlake.streaming.ingest import _trigger
+from reviewlake.streaming.ingest import with_trigger
 
 _KEYS = ["topic", "partition"]
 _COUNTS = "hour timestamp, reviews bigint, late_reviews bigint"
@@ -66,7 +66,7 @@ def start_hourly_counts(
             records.unpersist()
 
     writer = messages.writeStream.foreachBatch(add).option("checkpointLocation", progress_folder(table))
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def _count(records: DataFrame, known: DataFrame, allowed_seconds: float) -> DataFrame:
