@@ -80,6 +80,8 @@ def _count(records: DataFrame, known: DataFrame, allowed_seconds: float) -> Data
 
 
 def hourly_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The counts so far: ``hour``, ``reviews`` that came in time and ``late_reviews``."""
+    """The counts so far: ``hour``, ``reviews`` that came in time and ``late_reviews``; none before the first micro-batch."""
+    if not path_exists(spark, f"{table}/counts"):
+        return spark.createDataFrame([], _COUNTS)
     stored = spark.read.schema(_COUNTS).option("recursiveFileLookup", "true").parquet(f"{table}/counts")
     return stored.groupBy("hour").agg(F.sum("reviews").alias("reviews"), F.sum("late_reviews").alias("late_reviews"))

@@ -62,6 +62,7 @@ def test_hourly_counts_do_not_depend_on_batches(spark, scratch):
     for name, cuts in (("one", [11]), ("many", [2, 4, 7, 9, 11])):
         folder, table = os.path.join(scratch, name), os.path.join(scratch, f"{name}-counts")
         low = 0
+        assert hourly.hourly_counts(spark, table).count() == 0
         for cut in cuts:  # each part arrives after the stream was stopped, so every run is a restart
             spark.createDataFrame(rows[low:cut], MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
             low = cut
