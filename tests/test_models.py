@@ -116,6 +116,21 @@ def test_train_per_group_skips_groups_missing_a_class(spark, scratch):
     assert [tuple(r) for r in outcome.skipped.collect()] == [("b", 5)]
 
 
+def test_group_fits_have_tasks_by_their_own_rows(spark, scratch, monkeypatch):
+    rows = _rows(spark).withColumn("grp", F.when(F.col("review_id") < "R00100", "a").otherwise("b")).repartition(12)
+    monkeypatch.setattr(tm, "GROUP_ROWS_PER_TASK", 250)
+    fit, seen = tm.fit, {}
+
+    def counting_fit(spec, train):
+        seen[train.first().grp] = train.rdd.getNumPartitions()
+        return fit(spec, train)
+
+    monkeypatch.setattr(tm, "fit", counting_fit)
+    results = tm.train_per_group(rows, "grp", os.path.join(scratch, "per"), specs=QUICK[1:2]).results.collect()
+    assert seen == {"a": 1, "b": 2}
+    assert {r.grp: r.train_rows + r.test_rows for r in results} == {"a": 100, "b": 500}
+
+
 def test_label_range_check(spark):
     rows = _rows(spark, 20)
     tr.check_label_range(rows)
