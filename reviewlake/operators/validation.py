@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.operators import evaluation as ev
-from reviewlake.operators.training import MODEL_SPECS, ModelSpec, fit, score
+from reviewlake.operators.training import MODEL_SPECS, ModelSpec, arrange_for_fits, fit, score
 from reviewlake.operators.training_rows import SPLIT_SEED, train_test_split
 from reviewlake.schema import CLASS_COUNT, FEATURES
 from reviewlake.session import store
@@ -49,7 +49,7 @@ def cross_validate(
     """
     specs = specs or MODEL_SPECS
     split = train_test_split(rows).withColumn("fold", fold_of(folds=folds))
-    stored = store(split.select("label", *FEATURES, "split", "fold"), "folds")
+    stored = store(arrange_for_fits(split.select("label", *FEATURES, "split", "fold")), "folds")
     train, test = stored.where("split = 'train'"), stored.where("split = 'test'")
     sizes = {(r["fold"], int(r["label"])): r["count"] for r in train.groupBy("fold", "label").count().collect()}
     for fold in range(folds):

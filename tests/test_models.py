@@ -131,6 +131,28 @@ def test_group_fits_have_tasks_by_their_own_rows(spark, scratch, monkeypatch):
     assert {r.grp: r.train_rows + r.test_rows for r in results} == {"a": 100, "b": 500}
 
 
+def test_fits_get_even_shares_of_sorted_rows(spark, scratch, monkeypatch):
+    rows = _rows(spark).coalesce(1)
+    monkeypatch.setattr(tm, "MIN_FIT_ROWS", 200)
+    fit, shares = tm.fit, []
+
+    def watching_fit(spec, train):
+        shares.extend(train.select(*reversed(FEATURES), "label").rdd.glom().collect())
+        return fit(spec, train)
+
+    monkeypatch.setattr(tm, "fit", watching_fit)
+    tm.train_and_select(rows, os.path.join(scratch, "training"), specs=QUICK[1:2])
+    assert len(shares) == 3 and all(share == sorted(share) for share in shares)
+
+    arranged = tm.arrange_for_fits(rows)
+    assert {len(share) for share in arranged.rdd.glom().collect()} == {200}
+    assert sorted(arranged.collect()) == sorted(rows.collect())
+    monkeypatch.setattr(tm, "MAX_FIT_ROWS", 100)
+    monkeypatch.setattr(tm, "MIN_FIT_ROWS", 1)
+    cores = spark.sparkContext.defaultParallelism
+    assert tm.arrange_for_fits(rows).rdd.getNumPartitions() == cores * -(-600 // (cores * 100))
+
+
 def test_label_range_check(spark):
     rows = _rows(spark, 20)
     tr.check_label_range(rows)
